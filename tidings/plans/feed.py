@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidings.config import spread
 from tidings.functions import text as tx
 from tidings.operators import posts as po
+from tidings.operators import sentiment as se
 from tidings.sources.tables import read_table
 
 
@@ -112,3 +113,39 @@ def kept_clean_posts(spark: SparkSession, base_dir: str, lang: str = "en") -> Da
     """Kept live posts (usable, English, tracked) with their clean text."""
     kept = po.kept_posts(feed_lines(spark, base_dir), lang)
     return kept.withColumn("clean", tx.clean_post(F.col("text")))
+
+
+def kept_lines_model(spark: SparkSession, base_dir: str) -> se.NaiveBayesModel:
+    """The live classifier, trained once on the whole review corpus."""
+    return se.train_naive_bayes(read_table(spark, base_dir, "nb_reviews"))
+
+
+def score_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """line_id, log_odds, p_pos, p_neg, label for every kept live post."""
+    model = kept_lines_model(spark, base_dir)
+    posts = kept_clean_posts(spark, base_dir)
+    return se.score_naive_bayes(posts.select("line_id", "clean"), model)
+
+
+def post_polarity(spark: SparkSession, base_dir: str, positive_above: float = 0.0,
+                  negative_below: float = 0.0) -> DataFrame:
+    """line_id, topic, polarity, sentiment of kept live posts by lexicon polarity."""
+    posts = kept_clean_posts(spark, base_dir)
+    lexicon = read_table(spark, base_dir, "lexicon")
+    scored = se.score_polarity(posts, lexicon, clean="clean", positive_above=positive_above,
+                               negative_below=negative_below, labels=("Positive", "Negative", "Neutral"),
+                               label="sentiment")
+    return scored.select("line_id", "topic", "polarity", "sentiment")
+
+
+def classifier_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """nb_label, lexicon_label, n over the kept live posts."""
+    model = kept_lines_model(spark, base_dir)
+    posts = kept_clean_posts(spark, base_dir).select("line_id", "clean")
+    lexicon = read_table(spark, base_dir, "lexicon")
+    nb = se.score_naive_bayes(posts, model).select("line_id", F.col("label").alias("nb_label"))
+    lex = se.score_polarity(posts, lexicon, clean="clean").select(
+        "line_id", F.col("predicted").alias("lexicon_label"))
+    return (nb.join(lex, on="line_id").groupBy("nb_label", "lexicon_label")
+            .agg(F.count(F.lit(1)).alias("n")))
+
