@@ -180,7 +180,11 @@ def kept_posts(lines: DataFrame, lang: str = "en") -> DataFrame:
     Columns: line_id, post_id, topic (the track value), received_at, text
     (resolved, uncleaned).
     """
-    parsed = parse_lines(lines)
+    return kept_from_parsed(parse_lines(lines), lang)
+
+
+def kept_from_parsed(parsed: DataFrame, lang: str = "en") -> DataFrame:
+    """:func:`kept_posts` over the output of :func:`parse_lines`."""
     kept = (parsed.filter(F.col("parse_outcome").isNull())
             .filter(F.col("lang") == F.lit(lang))
             .filter(matches_track(F.col("resolved_text"), F.col("track"))))
@@ -190,6 +194,10 @@ def kept_posts(lines: DataFrame, lang: str = "en") -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that yield no post, with the reason; nothing is dropped silently."""
-    parsed = parse_lines(lines)
+    return rejects_from_parsed(parse_lines(lines))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`rejected_lines` over the output of :func:`parse_lines`."""
     return (parsed.filter(F.col("parse_outcome").isNotNull())
             .select("line_id", F.col("parse_outcome").alias("reason"), "payload", "received_at"))
