@@ -82,3 +82,20 @@ def spread(df: DataFrame) -> DataFrame:
         return df.repartition(cores)
     return df
 
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint, computing it only once.
+
+    A checkpoint's write re-runs the plan unless the data is cached, so the
+    frame is persisted for the duration of the write; the returned frame
+    reads the checkpoint files and has a cut lineage.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

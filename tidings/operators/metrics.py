@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.config import checkpoint_root, materialize
+
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
@@ -58,6 +60,10 @@ def summary(pairs: DataFrame, labels: Sequence[str], groups: Sequence[str] = ())
     keys = list(groups) or ["_all"]
     if not groups:
         pairs = pairs.withColumn("_all", F.lit(0))
+    # the pair counts are tiny; materialise them once so the scoring pipeline
+    # behind them runs a single time for all the metrics below
+    checkpoint_root(pairs.sparkSession)
+    pairs = materialize(pairs)
     overall = pairs.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(F.lit(0))).alias("hits"))

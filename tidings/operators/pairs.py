@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.config import materialize
+
 DEFAULT_CHUNK = 4096
 
 
@@ -73,9 +75,8 @@ def dense_index(df: DataFrame, order: Sequence, name: str = "idx") -> DataFrame:
     ordered = (df.orderBy(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered)
     firsts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    from pyspark.sql import Window
     offsets = firsts.select(
         "_pid", "_first",
         (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))

@@ -22,8 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from tidings.config import materialize
 from pyspark.sql import types as T
 
 from tidings.functions.text import tokenize
@@ -76,7 +79,8 @@ def train_naive_bayes(reviews: DataFrame, text: str = "text", label: str = "labe
     docs = (reviews.filter(F.col(label).isin(pos, neg))
             .select(F.col(label).alias("_label"),
                     document_words(tokenize(F.coalesce(F.col(text), F.lit(""))))
-                    .alias("_words")))
+                    .alias("_words"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     sizes = docs.agg(F.count_if(F.col("_label") == pos).alias("n_pos"),
                      F.count_if(F.col("_label") == neg).alias("n_neg")).first()
     n_pos, n_neg = int(sizes["n_pos"]), int(sizes["n_neg"])
@@ -91,7 +95,8 @@ def train_naive_bayes(reviews: DataFrame, text: str = "text", label: str = "labe
         "term", "df_pos", "df_neg",
         F.lit(n_pos).cast("bigint").alias("n_pos"), F.lit(n_neg).cast("bigint").alias("n_neg"),
         F.when(everywhere, F.lit(0.0)).otherwise(ratio).alias("log_ratio"))
-    terms = terms.checkpoint(eager=True)
+    terms = materialize(terms)
+    docs.unpersist()
     return NaiveBayesModel(terms=terms, n_pos=n_pos, n_neg=n_neg, n_terms=terms.count())
 
 

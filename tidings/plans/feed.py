@@ -38,7 +38,8 @@ def resolve_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def english_posts(spark: SparkSession, base_dir: str, lang: str = "en") -> DataFrame:
-    return po.filter_language(resolve_post_text(spark, base_dir), lang)
+    """line_id, post_id, text of posts whose language tag is exactly ``lang``."""
+    return po.filter_language(resolve_post_text(spark, base_dir), lang).select("line_id", "post_id", "text")
 
 
 def track_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,9 +144,9 @@ def classifier_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     model = kept_lines_model(spark, base_dir)
     posts = kept_clean_posts(spark, base_dir).select("line_id", "clean")
     lexicon = read_table(spark, base_dir, "lexicon")
-    nb = se.score_naive_bayes(posts, model).select("line_id", F.col("label").alias("nb_label"))
-    lex = se.score_polarity(posts, lexicon, clean="clean").select(
-        "line_id", F.col("predicted").alias("lexicon_label"))
-    return (nb.join(lex, on="line_id").groupBy("nb_label", "lexicon_label")
+    # the lexicon label is a narrow projection, carried through the Naive Bayes scoring
+    with_lexicon = se.score_polarity(posts, lexicon, clean="clean", label="lexicon_label")
+    both = se.score_naive_bayes(with_lexicon, model, keep=("lexicon_label",))
+    return (both.groupBy(F.col("label").alias("nb_label"), "lexicon_label")
             .agg(F.count(F.lit(1)).alias("n")))
 
