@@ -1,4 +1,4 @@
-"""Named jobs over the sf0.01 tables, checked against reference SQL or invariants."""
+"""Named jobs over the sf0.01 tables, checked against equivalent SQL or invariants."""
 
 import duckdb
 import pytest
@@ -30,7 +30,7 @@ def _norm(rows):
     (outlets.outlet_points, outlets.OUTLET_POINTS_SQL),
     (outlets.pair_distances, outlets.PAIR_DISTANCES_SQL),
 ])
-def test_matches_reference_sql(spark, sf001, duck, job, sql):
+def test_matches_equivalent_sql(spark, sf001, duck, job, sql):
     got = [tuple(r) for r in job(spark, sf001).collect()]
     assert _norm(got) == _norm(duck.execute(sql).fetchall())
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidings.functions.text import WS, words
+from tidings.functions.text import WORD_CHARS, WS
 
 REJECT_REASONS = ["blank", "malformed", "control", "null_truncated", "missing_text"]
 OUTCOMES = REJECT_REASONS + ["not_english", "not_tracked", "kept"]
@@ -153,10 +153,15 @@ def matches_track(text: Column, track: Column) -> Column:
     compared without regard to case, so ``#Zorvex`` and ``ZORVEX!`` contain
     ``zorvex`` while ``zorvexes`` does not.
     """
-    text_words = F.array_distinct(F.transform(words(text), lambda w: F.lower(w)))
-    return F.exists(
-        track_alternatives(track),
-        lambda alt: F.forall(alt, lambda w: F.array_contains(text_words, F.lower(w))))
+    body = F.coalesce(text, F.lit(""))
+
+    def contains_word(w: Column) -> Column:
+        # one case-insensitive scan of the text per track word, bounded by
+        # non-word characters on both sides; no word array is built
+        pattern = F.concat(F.lit(rf"(?iu)(?<![{WORD_CHARS}])\Q"), w, F.lit(rf"\E(?![{WORD_CHARS}])"))
+        return F.regexp_like(w, F.lit(rf"^[{WORD_CHARS}]+$")) & F.regexp_like(body, pattern)
+
+    return F.exists(track_alternatives(track), lambda alt: F.forall(alt, contains_word))
 
 
 def filter_track(df: DataFrame, text: str = "text", track: str = "track") -> DataFrame:

@@ -26,7 +26,7 @@ def top_k_labels(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return top.select("rank", "label", "n")
 
 
-# Reference SQL (DuckDB, over the tables registered as views) for the label jobs.
+# Equivalent SQL (DuckDB, over the tables registered as views) for the label jobs.
 READ_LABEL_LINES_SQL = """
 WITH msgs AS (
     SELECT msg_id, string_split(payload, chr(10)) AS pieces FROM label_lines
