@@ -78,7 +78,10 @@ def parse_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
     """
     raw = F.col(payload)
     j = F.from_json(raw, POST_SCHEMA, _JSON_OPTIONS)
-    parsed = lines.withColumn("_j", j)
+    # produce the parsed struct through a one-row generator: a filter on it is
+    # then applied above the parse instead of being pushed below it with the
+    # parse copied into the filter, which would parse every line twice
+    parsed = lines.select("*", F.explode(F.array(j)).alias("_j"))
     keys = F.json_object_keys(F.trim(raw))
     is_retweet = F.col("_j.retweeted_status").isNotNull()
     created = F.try_to_timestamp(F.substring(F.col("_j.created_at"), 5, 64),
