@@ -40,3 +40,17 @@ def test_stream_counts_survive_restart_and_batches(spark, tmp_path):
     batch3.write.parquet(os.path.join(folder, "b3"))
     second = {r["label"]: r["n"] for r in sl.count_labels_in_folder(spark, f"{folder}/*", root).collect()}
     assert second == {"Positive": 3, "Negative": 5, "Neutral": 2}
+
+
+def test_stream_ranking_limit_bites(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    paths = sl.LabelStreamPaths.under(str(tmp_path / "run"))
+    # fourteen labels, label i repeated (i % 5) + 1 times
+    payload = "".join(f"L{i:02d}\n" * ((i % 5) + 1) for i in range(14))
+    _messages(spark, [(1, "a", payload)]).write.parquet(os.path.join(folder, "b1"))
+    sl.run_to_end(sl.start_label_counts(sl.label_folder_stream(spark, f"{folder}/*"), paths, available_now=True))
+    ranking = [(r["label"], r["n"]) for r in sl.read_latest(spark, paths.ranking).orderBy("rank").collect()]
+    expected = sorted(((f"L{i:02d}", (i % 5) + 1) for i in range(14)), key=lambda t: (-t[1], t[0]))[:10]
+    assert ranking == expected
+    snapshot = sl.read_latest(spark, paths.snapshot).first()
+    assert list(zip(snapshot["labels"], snapshot["counts"])) == expected
