@@ -8,7 +8,6 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,12 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    """An unused path for one run of ``job`` under the shared checkpoint folder; Spark creates it on write."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/tidings/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/tidings/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def spread(df: DataFrame) -> DataFrame:
