@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import decontamination, mixing, quality, sharding
+from tidings.llm import decontamination, jaccard, mixing, quality, sharding
 from tidings.sources.tables import read_table
 
 
@@ -15,6 +15,11 @@ def mix_to_target_weights(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose sets of 3-word shingles are at least 90 percent alike, as connected components."""
+    return jaccard.link_similar(read_table(spark, folder, "documents"), shingle_words=3, min_percent=90)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, numbered without gaps in each."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
