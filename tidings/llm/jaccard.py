@@ -11,8 +11,8 @@ Each bucket is compared with its smallest set ``c`` alone.  For two others x
 and y without a common element outside ``c``, x and y have no more in common
 than each has with ``c``, and no smaller a union; so if they link, both link
 with ``c``.  Any other link needs a common element outside ``c``, and buckets of
-such elements are treated in the same way until none is left.  This finds every
-link that matters for the components with work linear in the bucket.
+such elements are treated in the same way until they hold a few sets, which are
+compared in full.  This finds every link that matters for the components.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 
 PARTS = 3
+#: Buckets of so many sets are compared in full; larger ones through their smallest set.
+SMALL_BUCKET = 256
 #: Bits of a set's key that hold its size, so that keys sort by size first.
 SIZE_BITS = 22
 
@@ -154,15 +156,21 @@ def shingle_set(text: Column | str, n: int) -> Column:
     return hashes(text)
 
 
-def _compared_with_smallest(members: DataFrame) -> DataFrame:
-    """Pairs (c, x) of each bucket's smallest set and every other, from the rows (bucket, x).
+def _pairs_to_check(members: DataFrame, small: int) -> DataFrame:
+    """Pairs (c, x) with c < x to compare, from the rows (bucket, x, far).
 
-    ``far`` on the rows marks sets that the bucket is still of interest for;
-    buckets without any are settled.
+    Buckets without a ``far`` set are settled.  In the others every set is
+    compared with the smallest; in those of at most ``small`` sets, every far
+    set is compared with all, which settles them.
     """
-    buckets = members.groupBy("bucket").agg(F.min("x").alias("c"), F.max("x").alias("last"), F.max("far").alias("any_far"))
-    buckets = buckets.where("c < last and any_far").select("bucket", "c")
-    return members.join(buckets, "bucket").where("x > c").select("c", "x").distinct()
+    buckets = members.groupBy("bucket").agg(F.min("x").alias("c"), F.max("x").alias("last"), F.max("far").alias("any_far"), F.count("*").alias("n"))
+    members = members.join(buckets.where("c < last and any_far").select("bucket", "c", "n"), "bucket")
+    pairs = members.where((F.col("x") > F.col("c")) & (F.col("n") > small)).select("c", "x", F.lit(False).alias("settled"))
+    if small:
+        few = members.where(F.col("n") <= small).groupBy("bucket").agg(F.collect_list(F.struct("x", "far")).alias("sets"))
+        each = few.select("sets", F.explode("sets").alias("a")).where("a.far").select("a", F.explode("sets").alias("b")).where("a.x != b.x")
+        pairs = pairs.unionByName(each.select(F.least("a.x", "b.x").alias("c"), F.greatest("a.x", "b.x").alias("x"), F.lit(True).alias("settled")))
+    return pairs.groupBy("c", "x").agg(F.min("settled").alias("settled"))
 
 
 def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -178,7 +186,7 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     rows = stored(texts.select("doc_id", sketch_of("text", shingle_words, plan).alias("s")).select("doc_id", "s.*"), "shingle-signatures")
 
     members = rows.select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("x"), F.lit(True).alias("far"))
-    pairs = stored(_compared_with_smallest(members), "candidate-pairs")
+    pairs = stored(_pairs_to_check(members, 0), "candidate-pairs")
 
     wanted = pairs.select("x").union(pairs.select("c")).distinct()
     one_each = rows.groupBy(F.col("set_key").alias("x")).agg(F.min("doc_id").alias("doc_id")).join(wanted, "x")
@@ -188,17 +196,19 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
 
     links = None
     while True:
+        size, least = F.size("elements"), F.size("centre")
         common = F.size(F.array_intersect("elements", "centre"))
-        union = F.size("elements") + F.size("centre") - common
-        # Linked sets miss at most this share of their elements in the other, so one of the lowest few is shared.
         outside = F.sort_array(F.array_except("elements", "centre"))
-        enough = F.floor(F.size("elements") * (100 - min_percent) / 100) + 1
+        # The most elements that x may miss in a set no smaller than c that it links with.  All others outside c
+        # are shared, so one of the lowest few is, and x needs no more buckets than that.
+        missed = F.floor(((size + least) * (100 - min_percent) / (100 + min_percent) + size - least) / 2)
         checked = stored(pairs.join(sets, "x").join(centres, "c").select(
-            "c", "x", (100 * common < min_percent * union).alias("far"), F.slice(outside, 1, enough.cast("int")).alias("outside")), "checked-pairs")
+            "c", "x", "settled", (100 * common < min_percent * (size + least - common)).alias("far"),
+            F.when(~F.col("settled"), F.slice(outside, 1, (missed + 1).cast("int"))).alias("outside")), "checked-pairs")
         near = checked.where("not far").select(F.col("c").alias("a"), F.col("x").alias("b"))
         links = near if links is None else links.unionByName(near)
         members = checked.select(F.explode("outside").alias("e"), "c", "x", "far").select(F.xxhash64("c", "e").alias("bucket"), "x", "far")
-        pairs = stored(_compared_with_smallest(members), "candidate-pairs")
+        pairs = stored(_pairs_to_check(members, SMALL_BUCKET), "candidate-pairs")
         if pairs.isEmpty():
             break
 

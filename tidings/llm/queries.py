@@ -5,10 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import decontamination, jaccard, mixing, quality, sharding
+from tidings.llm import backoff, chat, decontamination, html, jaccard, mixing, quality, secrets, sharding
 from tidings.sources.tables import read_table
 
 
+def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its participants would hold it."""
+    return chat.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html.extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold secrets: counts and a digest of the fixed rules, and all spans."""
+    documents = read_table(spark, folder, "documents")
+    ratios = secrets.train_ratios(secrets.labelled_samples(documents))
+    rows = secrets.find_secrets(documents, ratios)
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return rows.select("doc_id", *counts, F.sha2(secrets.span_list("base"), 256).alias("base_sha256"), secrets.span_list("spans").alias("spans"))
+
+
 def mix_to_target_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
     chosen = mixing.choose_copies(read_table(spark, folder, "documents"))
@@ -40,3 +61,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     model = quality.train_quality_model(documents, read_table(spark, folder, "labels"))
     return documents.select("doc_id", quality.quality_of(spark, "text", model).alias("q")).select("doc_id", "q.*")
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of the whole corpus."""
+    return backoff.score_documents(read_table(spark, folder, "documents"))
