@@ -105,11 +105,9 @@ def score_documents(documents: DataFrame, bits: int = VOCABULARY_BITS) -> DataFr
     spark = documents.sparkSession
     vocabulary = Vocabulary.of(stored(word_counts(documents), "word-counts"), bits)
     shared = spark.sparkContext.broadcast(vocabulary)
-    text_key = F.xxhash64("text").alias("text_key")
-    rows = documents.select("doc_id", text_key, _backed_off(shared, bits)("text").alias("s")).select("doc_id", "text_key", "s.*")
-    rows = stored(rows, "backed-off-scores")
-
-    exploded = rows.select("doc_id", "text_key", F.explode("pairs").alias("pair"))
+    # The pairs are made again for each use: that is cheaper than to keep them.
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), _backed_off(shared, bits)("text").alias("s"))
+    exploded = rows.select("row", F.explode("s.pairs").alias("pair"))
     seen = exploded.groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAIR_COUNT)
     # At most 2**bits rows, so these small sides can be sent everywhere.
     words = spark.createDataFrame(pa.table({"number": np.arange(len(vocabulary.log_counts)), "log_count": vocabulary.log_counts}))
@@ -119,10 +117,9 @@ def score_documents(documents: DataFrame, bits: int = VOCABULARY_BITS) -> DataFr
     gains = (seen.withColumn("a", F.shiftright("pair", bits)).withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << bits) - 1)))
              .join(first, "a").join(second, "b").select("pair", gain.alias("gain")))
 
-    none = F.lit(0).cast("long")
-    summed = exploded.join(gains, "pair").groupBy("doc_id", "text_key").agg(F.sum("gain").alias("log_score"))
-    parts = rows.select("doc_id", "text_key", "n_words", "log_score", F.lit(1).alias("copies")).unionByName(
-        summed.select("doc_id", "text_key", none.alias("n_words"), "log_score", F.lit(0).alias("copies")))
-    total = parts.groupBy("doc_id", "text_key").agg(*(F.sum(c).alias(c) for c in ("n_words", "log_score", "copies")))
+    summed = exploded.join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("log_score"))
+    parts = rows.select("row", "doc_id", "s.n_words", "s.log_score", F.lit(1).alias("copies")).unionByName(
+        summed.select("row", "log_score", F.lit(0).alias("copies")), allowMissingColumns=True)
+    total = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_words", "log_score", "copies")))
     n_words, score = (F.col("n_words") / F.col("copies")).cast("long"), F.col("log_score") / F.col("copies")
     return total.select("doc_id", n_words.alias("n_words"), score.alias("log_score"), F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity"))

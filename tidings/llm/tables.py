@@ -18,7 +18,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     not a recomputation, and Spark knows its real size when it picks a join.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
