@@ -1,10 +1,10 @@
 """Exact Jaccard join of documents on word n-gram sets, with PartEnum signatures.
 
 Two sets of similar size link only if few elements differ.  The element domain
-is cut by hash into groups of three parts.  With more groups than half the
-allowed differences, some group has at most one differing element, hence two
-parts in which both sets agree: enumerating the pairs of parts of every group
-gives signatures of which linked sets share at least one.
+is cut by hash into groups of two parts.  With more groups than half the allowed
+differences, some group has at most one differing element, hence a part in which
+both sets agree: enumerating the subsets of one part of every group gives
+signatures of which linked sets share at least one.
 
 A signature may be shared by thousands of sets, so pairs are not enumerated.
 Each bucket is compared with its smallest set ``c`` alone.  For two others x
@@ -31,7 +31,7 @@ from tidings.llm.tables import stored
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 
-PARTS = 3
+PARTS = 2
 #: Buckets of so many sets are compared in full; larger ones through their smallest set.
 SMALL_BUCKET = 256
 #: Bits of a set's key that hold its size, so that keys sort by size first.
@@ -100,11 +100,9 @@ def signatures(keys: np.ndarray, owner: np.ndarray, size: np.ndarray, plan: Plan
         group_of = np.repeat(np.arange(len(size)), n_groups)
         number = (np.arange(len(sums)) - first[group_of] // PARTS).astype(np.uint64)
         salt = mix((band[group_of].astype(np.uint64) << U64(32)) + number)
-        pairs = [(0, 1), (0, 2), (1, 2)]
-        made = np.stack([mix(mix(sums[:, a] + salt) + sums[:, b] + U64(k)) for k, (a, b) in enumerate(pairs)], 1)
-        full = np.stack([filled[:, a] | filled[:, b] for a, b in pairs], 1)
-        gaps = np.bincount(group_of[~full.all(1)], minlength=len(size))
-        keep = full | (gaps > 1)[group_of][:, None]
+        made = np.stack([mix(sums[:, k] + salt + U64(k)) for k in range(PARTS)], 1)
+        gaps = np.bincount(group_of[~filled.all(1)], minlength=len(size))
+        keep = filled | (gaps > 1)[group_of][:, None]
         out.append((made[keep], np.repeat(group_of, PARTS).reshape(-1, PARTS)[keep]))
         counts[row] = np.bincount(out[row][1], minlength=len(size))
     values, texts = (np.concatenate([out[0][i], out[1][i]]) for i in (0, 1))
@@ -156,7 +154,7 @@ def shingle_set(text: Column | str, n: int) -> Column:
     return hashes(text)
 
 
-def _pairs_to_check(members: DataFrame, small: int) -> DataFrame:
+def _pairs_to_check(members: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     """Pairs (c, x) with c < x to compare, from the rows (bucket, x, far).
 
     Buckets without a ``far`` set are settled.  In the others every set is
@@ -165,11 +163,10 @@ def _pairs_to_check(members: DataFrame, small: int) -> DataFrame:
     """
     buckets = members.groupBy("bucket").agg(F.min("x").alias("c"), F.max("x").alias("last"), F.max("far").alias("any_far"), F.count("*").alias("n"))
     members = members.join(buckets.where("c < last and any_far").select("bucket", "c", "n"), "bucket")
-    pairs = members.where((F.col("x") > F.col("c")) & (F.col("n") > small)).select("c", "x", F.lit(False).alias("settled"))
-    if small:
-        few = members.where(F.col("n") <= small).groupBy("bucket").agg(F.collect_list(F.struct("x", "far")).alias("sets"))
-        each = few.select("sets", F.explode("sets").alias("a")).where("a.far").select("a", F.explode("sets").alias("b")).where("a.x != b.x")
-        pairs = pairs.unionByName(each.select(F.least("a.x", "b.x").alias("c"), F.greatest("a.x", "b.x").alias("x"), F.lit(True).alias("settled")))
+    star = members.where((F.col("x") > F.col("c")) & (F.col("n") > small)).select("c", "x", F.lit(False).alias("settled"))
+    few = members.where(F.col("n") <= small).groupBy("bucket").agg(F.collect_list(F.struct("x", "far")).alias("sets"))
+    each = few.select("sets", F.explode("sets").alias("a")).where("a.far").select("a", F.explode("sets").alias("b")).where("a.x != b.x")
+    pairs = star.unionByName(each.select(F.least("a.x", "b.x").alias("c"), F.greatest("a.x", "b.x").alias("x"), F.lit(True).alias("settled")))
     return pairs.groupBy("c", "x").agg(F.min("settled").alias("settled"))
 
 
@@ -185,8 +182,10 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     texts = documents.select("doc_id", "text")
     rows = stored(texts.select("doc_id", sketch_of("text", shingle_words, plan).alias("s")).select("doc_id", "s.*"), "shingle-signatures")
 
-    members = rows.select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("x"), F.lit(True).alias("far"))
-    pairs = stored(_pairs_to_check(members, 0), "candidate-pairs")
+    members = rows.select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("x"))
+    buckets = members.groupBy("bucket").agg(F.min("x").alias("c"), F.max("x").alias("last")).where("c < last").select("bucket", "c")
+    pairs = members.join(buckets, "bucket").where("x > c").select("c", "x").distinct().withColumn("settled", F.lit(False))
+    pairs = stored(pairs, "candidate-pairs")
 
     wanted = pairs.select("x").union(pairs.select("c")).distinct()
     one_each = rows.groupBy(F.col("set_key").alias("x")).agg(F.min("doc_id").alias("doc_id")).join(wanted, "x")
@@ -208,7 +207,7 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
         near = checked.where("not far").select(F.col("c").alias("a"), F.col("x").alias("b"))
         links = near if links is None else links.unionByName(near)
         members = checked.select(F.explode("outside").alias("e"), "c", "x", "far").select(F.xxhash64("c", "e").alias("bucket"), "x", "far")
-        pairs = stored(_pairs_to_check(members, SMALL_BUCKET), "candidate-pairs")
+        pairs = stored(_pairs_to_check(members), "candidate-pairs")
         if pairs.isEmpty():
             break
 
