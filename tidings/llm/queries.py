@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import backoff, chat, decontamination, html, jaccard, mixing, quality, secrets, sharding
+from tidings.llm import backoff, chat, decontamination, html, jaccard, mixing, quality, repeats, secrets, sharding
 from tidings.sources.tables import read_table
 
 
@@ -30,6 +30,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", *counts, F.sha2(secrets.span_list("base"), 256).alias("base_sha256"), secrets.span_list("spans").alias("spans"))
 
 
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that the corpus holds more than once."""
+    rows = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mix_to_target_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
     chosen = mixing.choose_copies(read_table(spark, folder, "documents"))
