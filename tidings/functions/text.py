@@ -44,8 +44,8 @@ def _col(c) -> Column:
 
 
 def fold_case(c) -> Column:
-    """Unicode lower case, character by character."""
-    return F.lower(_col(c))
+    """Unicode lower case, character by character: no final sigma, and one letter for a dotted capital I."""
+    return F.lower(F.translate(_col(c), "\u03a3\u0130", "\u03c3i"))
 
 
 def mask_urls(c) -> Column:
@@ -83,12 +83,12 @@ def strip_emoji(c) -> Column:
 # Treebank-style tokenisation as an ordered list of (pattern, replacement)
 # rewrites that pad tokens with spaces; the result is then split at white space.
 _TOKEN_REWRITES = [
+    # a period before white space or the end of the text, unless it ends an ellipsis
+    (rf"(?U)(?<!\.\.)\.(?=[{WS}]|\z)", " . "),
     # an opening double quote (at the start or after space or an opening bracket)
     (rf'(?U)(^|[{WS}(\[{{<])"', "$1 `` "),
     # any other double quote closes
     ('"', " '' "),
-    # a period before white space or the end of the text, unless it ends an ellipsis
-    (rf"(?U)(?<!\.\.)\.(?=[{WS}]|\z)", " . "),
     (r"\.\.\.", " ... "),
     ("--", " -- "),
     (r"[;@#$%&?!()\[\]{}<>]", " $0 "),

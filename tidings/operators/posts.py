@@ -77,11 +77,13 @@ def parse_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
     the resolved ``resolved_text``.
     """
     raw = F.col(payload)
-    j = F.from_json(raw, POST_SCHEMA, _JSON_OPTIONS)
+    # as the only element of a list, an object followed by other text is malformed
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), T.ArrayType(POST_SCHEMA), _JSON_OPTIONS)
+    j = F.filter(listed, lambda post: F.size(listed) == 1)
     # produce the parsed struct through a one-row generator: a filter on it is
     # then applied above the parse instead of being pushed below it with the
     # parse copied into the filter, which would parse every line twice
-    parsed = lines.select("*", F.explode(F.array(j)).alias("_j"))
+    parsed = lines.select("*", F.explode_outer(j).alias("_j"))
     keys = F.json_object_keys(F.trim(raw))
     is_retweet = F.col("_j.retweeted_status").isNotNull()
     created = F.try_to_timestamp(F.substring(F.col("_j.created_at"), 5, 64),
@@ -93,7 +95,7 @@ def parse_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
                              F.col("_j.retweeted_status.extended_tweet.full_text"))
     outcome = (F.when(_is_blank(raw), F.lit("blank"))
                .when(F.col("_j.truncated").isNull(),
-                     F.when(keys.isNull(), F.lit("malformed"))
+                     F.when(keys.isNull() | F.col("_j").isNull(), F.lit("malformed"))
                      .when(~F.array_contains(keys, "truncated"), F.lit("control"))
                      .otherwise(F.lit("null_truncated")))
                .when(resolved.isNull(), F.lit("missing_text")))

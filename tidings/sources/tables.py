@@ -29,6 +29,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_system_of(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one table."""
     return spark.read.parquet(table_path(base_dir, name))
@@ -38,13 +44,17 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, schema: T.Struct
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the Parquet files of one table.
 
-    The folder is watched for files matching the table's name, so new files
-    dropped beside it (``name.parquet`` or a folder of part files) become new
-    micro-batches.
+    A table stored as a folder of part files is watched for new ones, which
+    become new micro-batches; a single file is a stream that ends with it.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(base_dir, name)
+    file_system, hadoop_path = file_system_of(spark, path)
+    if file_system.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    # a stream watches folders only, so a single file is picked out of the folder it lies in
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
