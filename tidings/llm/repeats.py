@@ -71,25 +71,44 @@ def anchors_of(text: Column | str, length: int, anchor: int) -> Column:
     return anchors(text)
 
 
+def _sorted(key: np.ndarray, place_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys and the sorted keys; with the place in the low bits, where there is room, one plain sort does."""
+    if int(key.max()).bit_length() + place_bits > 63:
+        order = np.argsort(key)
+        return order, key[order]
+    packed = np.sort((key << place_bits) | np.arange(len(key)))
+    return packed & ((1 << place_bits) - 1), packed >> place_bits
+
+
 def match_lengths(pieces: list[bytes]) -> list[np.ndarray]:
     """For every byte of every piece, the longest string starting there that also starts anywhere else in them."""
     ends = np.cumsum([len(p) + 1 for p in pieces])
     text = np.zeros(ends[-1], np.int64)
     text[np.delete(np.arange(len(text)), ends - 1)] = np.frombuffer(b"".join(pieces), np.uint8)
     text[ends - 1] = 256 + np.arange(len(pieces))  # no two ends are equal, so no match runs over one
-    # Suffix order by doubling the compared length until no piece is longer.
-    rank, compared = text, 1
+    # Suffix order: by as many symbols as one number holds, then by doubling the compared length until all differ.
+    bits = int(text.max()).bit_length()
+    place_bits = (len(text) + 1).bit_length()
+    compared = max((63 - place_bits) // bits, 1)
+    padded = np.append(text, np.zeros(compared, np.int64))
+    key = np.zeros(len(text), np.int64)
+    for k in range(compared):
+        key = (key << bits) | padded[k : k + len(text)]
+    order, place = np.arange(len(text)), np.arange(len(text))
+    rank = np.full(len(text) + len(text), -1)
     while True:
-        after = np.append(rank[compared:], np.zeros(min(compared, len(rank)), np.int64)) if compared > 1 or rank is not text else np.append(text[1:], 0)
-        key = (rank << 32) | after[: len(rank)]
-        order = np.argsort(key, kind="stable")
-        new = np.ones(len(key), bool)
-        new[1:] = key[order[1:]] != key[order[:-1]]
-        rank = np.empty(len(key), np.int64)
-        rank[order] = np.cumsum(new)
-        compared *= 2
-        if new.all() or compared > max(map(len, pieces)):
+        # Only suffixes that are still tied are sorted again; a tied group keeps its places.
+        by, key = _sorted(key, place_bits)
+        order[place] = order[place][by]
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        rank[order[place]] = np.maximum.accumulate(np.where(new[:-1], place, 0))
+        place = place[~(new[:-1] & new[1:])]
+        if not len(place):
             break
+        tied = order[place]
+        key = (rank[tied] << place_bits) | (rank[tied + compared] + 1)
+        compared *= 2
     # Run ends of the transform: only there is a match with the suffix before measured byte by byte.
     transform = text[order - 1]
     runs = np.append(0, np.flatnonzero(transform[1:] != transform[:-1]) + 1)
