@@ -6,17 +6,19 @@ differences, some group has at most one differing element, hence a part in which
 both sets agree: enumerating the subsets of one part of every group gives
 signatures of which linked sets share at least one.
 
-A signature may be shared by thousands of sets, so pairs are not enumerated.
-Each bucket is compared with its smallest set ``c`` alone.  For two others x
-and y without a common element outside ``c``, x and y have no more in common
-than each has with ``c``, and no smaller a union; so if they link, both link
-with ``c``.  Any other link needs a common element outside ``c``, and buckets of
-such elements are treated in the same way until they hold a few sets, which are
-compared in full.  This finds every link that matters for the components.
+A signature may be shared by thousands of sets, so pairs are not enumerated.  All
+sets that share signatures with the same smallest set form one candidate group.
+Groups are compared twice, in blocks of bounded size: first by parity sketches,
+whose differing bits never outnumber the differing elements, which dismisses
+almost all unlike sets without their elements, then by the elements themselves.
+A block reports for every set one other that it hangs together with, so the
+rows grow with the sets and not with their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,8 +34,13 @@ SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 
 PARTS = 2
-#: Buckets of so many sets are compared in full; larger ones through their smallest set.
-SMALL_BUCKET = 256
+#: 64-bit words of a parity sketch.
+PARITY_WORDS = 32
+#: Sets, and elements or sketch words, that a block of a candidate group holds on average at most.
+BLOCK_SETS = 256
+BLOCK_ITEMS = 1 << 18
+#: Columns of the membership matrix that are held at a time.
+MATRIX_COLUMNS = 4096
 #: Bits of a set's key that hold its size, so that keys sort by size first.
 SIZE_BITS = 22
 
@@ -117,24 +124,34 @@ def _set_keys(keys: np.ndarray, owner: np.ndarray, size: np.ndarray) -> np.ndarr
     return np.where(size > 0, (np.minimum(size, largest) << (63 - SIZE_BITS)) | (mix(total) >> U64(1 + SIZE_BITS)).astype(np.int64), 0)
 
 
+def _parities(keys: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
+    """Sketches in which every element flips one bit of its set's words."""
+    bits = np.zeros((n_sets, PARITY_WORDS), np.uint64)
+    place = mix(keys ^ U64(0x5C5C5C5C5C5C5C5C))
+    np.bitwise_xor.at(bits, (owner, (place >> U64(32)).astype(np.int64) % PARITY_WORDS), U64(1) << (place & U64(63)))
+    return bits
+
+
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
 def sketch_of(text: Column | str, n: int, plan: Plan) -> Column:
-    """Struct of the size of a text's shingle set, the set's key and its signatures."""
+    """Struct of the size of a text's shingle set, the set's key, its parity sketch and its signatures."""
+    names = ["n_shingles", "set_key", "parity", "signatures"]
+    empty = pa.struct(list(zip(names, [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())])))
 
-    @arrow_udf("n_shingles long, set_key long, signatures array<long>")
+    @arrow_udf("n_shingles long, set_key long, parity array<long>, signatures array<long>")
     def sketch(column: pa.Array) -> pa.Array:
         parts = []
         for _, texts in texts_of(column):
             keys, owner = shingles(texts, n)
             size = np.bincount(owner, minlength=len(texts))
+            parity = _lists(_parities(keys, owner, len(texts)).ravel(), np.full(len(texts), PARITY_WORDS))
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(size), pa.array(_set_keys(keys, owner, size)), _lists(*signatures(keys, owner, size, plan))],
-                names=["n_shingles", "set_key", "signatures"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_shingles", pa.int64()), ("set_key", pa.int64()), ("signatures", pa.list_(pa.int64()))]))
+                [pa.array(size), pa.array(_set_keys(keys, owner, size)), parity, _lists(*signatures(keys, owner, size, plan))], names=names))
+        return pa.concat_arrays(parts) if parts else pa.array([], empty)
 
     return sketch(text)
 
@@ -154,20 +171,92 @@ def shingle_set(text: Column | str, n: int) -> Column:
     return hashes(text)
 
 
-def _pairs_to_check(members: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
-    """Pairs (c, x) with c < x to compare, from the rows (bucket, x, far).
+def _may_link(size: np.ndarray, sketches: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a block differ in few enough bits to link."""
+    bits = sketches.view(np.uint64).reshape(len(size), PARITY_WORDS)
+    differ = np.zeros((len(size), len(size)), np.int64)
+    for word in bits.T:
+        differ += np.bitwise_count(word[:, None] ^ word)
+    return differ * (100 + percent) <= (100 - percent) * (size[:, None] + size)
+
+
+def _do_link(size: np.ndarray, elements: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a block have a Jaccard similarity of at least ``percent``."""
+    _, column, times = np.unique(elements, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(times[column] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    column, owner = (np.cumsum(times > 1) - 1)[column[shared]], owner[shared]
+    common = np.zeros((len(size), len(size)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        start, end = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
+        holds = np.zeros((len(size), int(column[end - 1]) - first + 1), np.float32)
+        holds[owner[start:end], column[start:end] - first] = 1
+        common += holds @ holds.T
+    return 100 * common >= percent * (size[:, None] + size - common)
+
+
+def _first_in_reach(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric relation the first one that chains of it lead to."""
+    np.fill_diagonal(near, True)
+    label = np.arange(len(near))
+    while True:
+        lower = np.where(near, label, len(near)).min(1)
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def _links_within(groups: DataFrame, near: Callable[..., np.ndarray], percent: int) -> DataFrame:
+    """Pairs (a, b) that connect what ``near`` links within each group g of the rows (g, x, n_shingles, items).
 
-    Buckets without a ``far`` set are settled.  In the others every set is
-    compared with the smallest; in those of at most ``small`` sets, every far
-    set is compared with all, which settles them.
+    A large group is cut by hash into blocks, and each two blocks meet in one task.
     """
-    buckets = members.groupBy("bucket").agg(F.min("x").alias("c"), F.max("x").alias("last"), F.max("far").alias("any_far"), F.count("*").alias("n"))
-    members = members.join(buckets.where("c < last and any_far").select("bucket", "c", "n"), "bucket")
-    star = members.where((F.col("x") > F.col("c")) & (F.col("n") > small)).select("c", "x", F.lit(False).alias("settled"))
-    few = members.where(F.col("n") <= small).groupBy("bucket").agg(F.collect_list(F.struct("x", "far")).alias("sets"))
-    each = few.select("sets", F.explode("sets").alias("a")).where("a.far").select("a", F.explode("sets").alias("b")).where("a.x != b.x")
-    pairs = star.unionByName(each.select(F.least("a.x", "b.x").alias("c"), F.greatest("a.x", "b.x").alias("x"), F.lit(True).alias("settled")))
-    return pairs.groupBy("c", "x").agg(F.min("settled").alias("settled"))
+    many = groups.groupBy("g").agg(F.count("*").alias("sets"), F.sum(F.size("items")).alias("volume")).where("sets > 1")
+    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("volume") / BLOCK_ITEMS)).cast("int")
+    dealt = groups.join(many.select("g", blocks.alias("blocks")), "g").withColumn("mine", F.pmod(F.xxhash64("x"), "blocks").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("mine")) | (F.col("blocks") == 1))
+    dealt = dealt.withColumn("other", F.explode(others)).select(
+        "g", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "x", "n_shingles", "items")
+
+    def compare(batches):
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            cuts = _changes(table)
+            if len(cuts):
+                yield from found(table, cuts)
+                rest = table.slice(cuts[-1])
+        if rest is not None:
+            yield from found(rest, np.array([0, len(rest)]))
+
+    def found(table, cuts):
+        x, size = (table[c].to_numpy() for c in ("x", "n_shingles"))
+        items = table["items"].combine_chunks()
+        offsets, values = items.offsets.to_numpy(), items.values.to_numpy()
+        a, b = [], []
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if end - start > 1:
+                owner = np.repeat(np.arange(end - start), np.diff(offsets[start:end + 1]))
+                first = _first_in_reach(near(size[start:end], values[offsets[start]:offsets[end]], owner, percent))
+                linked = np.flatnonzero(first != np.arange(end - start))
+                a.append(x[start + first[linked]])
+                b.append(x[start + linked])
+        if a:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    keys = ["g", "low", "high"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+
+
+def _changes(table: pa.Table) -> np.ndarray:
+    """The rows at which a new block pair starts, the first included."""
+    new = np.zeros(len(table), bool)
+    new[:1] = True
+    for name in ("g", "low", "high"):
+        value = table[name].to_numpy()
+        new[1:] |= value[1:] != value[:-1]
+    return np.flatnonzero(new)
 
 
 def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -183,35 +272,20 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     rows = stored(texts.select("doc_id", sketch_of("text", shingle_words, plan).alias("s")).select("doc_id", "s.*"), "shingle-signatures")
 
     members = rows.select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("x"))
-    buckets = members.groupBy("bucket").agg(F.min("x").alias("c"), F.max("x").alias("last")).where("c < last").select("bucket", "c")
-    pairs = members.join(buckets, "bucket").where("x > c").select("c", "x").distinct().withColumn("settled", F.lit(False))
-    pairs = stored(pairs, "candidate-pairs")
+    buckets = members.groupBy("bucket").agg(F.min("x").alias("g"), F.max("x").alias("last")).where("g < last").select("bucket", "g")
+    groups = stored(members.join(buckets, "bucket").select("g", "x").distinct(), "candidate-groups")
 
-    wanted = pairs.select("x").union(pairs.select("c")).distinct()
-    one_each = rows.groupBy(F.col("set_key").alias("x")).agg(F.min("doc_id").alias("doc_id")).join(wanted, "x")
-    sets = texts.join(one_each, "doc_id").select("x", shingle_set("text", shingle_words).alias("s"))
-    sets = stored(sets.where("x = s.set_key").select("x", "s.elements"), "candidate-sets")
-    centres = sets.select(F.col("x").alias("c"), F.col("elements").alias("centre"))
+    one_each = rows.join(groups.select(F.col("x").alias("set_key")).distinct(), "set_key", "left_semi").groupBy(F.col("set_key").alias("x")).agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("items"))
+    one_each = stored(one_each, "candidate-sketches")
+    alike = connected_components(_links_within(groups.join(one_each.drop("doc_id"), "x"), _may_link, min_percent))
+
+    wanted = alike.join(one_each.select("x", "doc_id", "n_shingles"), alike["node"] == F.col("x")).select(F.col("component").alias("g"), "x", "doc_id", "n_shingles")
+    sets = texts.join(wanted, "doc_id").select("g", "x", "n_shingles", shingle_set("text", shingle_words).alias("s"))
+    # Another row with the same doc_id may hold another text.
+    sets = sets.where("x = s.set_key").select("g", "x", "n_shingles", F.col("s.elements").alias("items"))
+    components = connected_components(_links_within(stored(sets, "candidate-sets"), _do_link, min_percent))
 
-    links = None
-    while True:
-        size, least = F.size("elements"), F.size("centre")
-        common = F.size(F.array_intersect("elements", "centre"))
-        outside = F.sort_array(F.array_except("elements", "centre"))
-        # The most elements that x may miss in a set no smaller than c that it links with.  All others outside c
-        # are shared, so one of the lowest few is, and x needs no more buckets than that.
-        missed = F.floor(((size + least) * (100 - min_percent) / (100 + min_percent) + size - least) / 2)
-        checked = stored(pairs.join(sets, "x").join(centres, "c").select(
-            "c", "x", "settled", (100 * common < min_percent * (size + least - common)).alias("far"),
-            F.when(~F.col("settled"), F.slice(outside, 1, (missed + 1).cast("int"))).alias("outside")), "checked-pairs")
-        near = checked.where("not far").select(F.col("c").alias("a"), F.col("x").alias("b"))
-        links = near if links is None else links.unionByName(near)
-        members = checked.select(F.explode("outside").alias("e"), "c", "x", "far").select(F.xxhash64("c", "e").alias("bucket"), "x", "far")
-        pairs = stored(_pairs_to_check(members), "candidate-pairs")
-        if pairs.isEmpty():
-            break
-
-    components = connected_components(links.distinct())
     rows = rows.select("doc_id", "n_shingles", "set_key")
     rows = rows.join(components, rows["set_key"] == components["node"], "left").withColumn("component", F.coalesce("component", "set_key"))
     first = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
