@@ -168,7 +168,8 @@ def shingle_set(text: Column | str, n: int) -> Column:
             parts.append(pa.StructArray.from_arrays([pa.array(_set_keys(keys, owner, size)), _lists(keys, size)], names=["set_key", "elements"]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("set_key", pa.int64()), ("elements", pa.list_(pa.int64()))]))
 
-    return hashes(text)
+    # Only this keeps Spark from testing the key, and so cutting all texts into shingles, before a join picks the texts.
+    return hashes.asNondeterministic()(text)
 
 
 def _may_link(size: np.ndarray, sketches: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
