@@ -13,6 +13,8 @@ that were seen, and summed per document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -76,26 +78,59 @@ class Vocabulary:
         return np.where(known, place, len(self.words))
 
 
-def _backed_off(shared: Broadcast, bits: int):
-    @arrow_udf("n_words long, log_score double, pairs array<long>")
+def _numbered(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Slices of a text column: the first row, the number of rows, each word's number and the text it is in."""
+    for row, texts in texts_of(column):
+        texts = texts.lower_ascii()
+        starts, ends, text = texts.spans(SPACE)
+        yield row, len(texts), vocabulary.numbers(texts.hash_spans(starts, ends)), text
+
+
+def _known_pairs(number: np.ndarray, text: np.ndarray, vocabulary: Vocabulary, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of known words that follow each other in one text, and the text of each."""
+    known = number < len(vocabulary.words)
+    at = np.flatnonzero((text[1:] == text[:-1]) & known[1:] & known[:-1])
+    return (number[at] << bits) | number[at + 1], text[at]
+
+
+def _backed_off(shared: Broadcast):
+    @arrow_udf("n_words long, log_score double")
     def score(column: pa.Array) -> pa.Array:
-        vocabulary, parts = shared.value, []
-        for _, texts in texts_of(column):
-            texts = texts.lower_ascii()
-            starts, ends, text = texts.spans(SPACE)
-            number = vocabulary.numbers(texts.hash_spans(starts, ends))
-            n_words = np.bincount(text, minlength=len(texts))
-            sums = np.bincount(text, vocabulary.log_counts[number] - vocabulary.log_all, len(texts)) + np.log(BACKOFF) * np.maximum(n_words - 1, 0)
-            both = np.flatnonzero((text[1:] == text[:-1]) & (number[1:] < len(vocabulary.words)) & (number[:-1] < len(vocabulary.words)))
-            pairs = (number[both] << bits) | number[both + 1]
-            offsets = np.append(0, np.cumsum(np.bincount(text[both], minlength=len(texts)))).astype(np.int32)
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(n_words), pa.array(sums), pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs))], names=["n_words", "log_score", "pairs"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_words", pa.int64()), ("log_score", pa.float64()), ("pairs", pa.list_(pa.int64()))]))
+        vocabulary, parts = shared.value, [(np.zeros(0, np.int64), np.zeros(0))]
+        for _, size, number, text in _numbered(column, vocabulary):
+            n_words = np.bincount(text, minlength=size)
+            sums = np.bincount(text, vocabulary.log_counts[number] - vocabulary.log_all, size)
+            parts.append((n_words, sums + np.log(BACKOFF) * np.maximum(n_words - 1, 0)))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["n_words", "log_score"])
 
     return score
 
 
+def pair_counts(documents: DataFrame, shared: Broadcast, bits: int) -> DataFrame:
+    """(pair, n) over all texts, combined within each slice before the shuffle."""
+
+    def count(batches):
+        for batch in batches:
+            for _, _, number, text in _numbered(batch.column(0), shared.value):
+                pairs, n = np.unique(_known_pairs(number, text, shared.value, bits)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
+    return documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def explode_pairs(rows: DataFrame, shared: Broadcast, bits: int) -> DataFrame:
+    """(row, pair) for every pair of known words in the rows (row, text), a slice of text at a time."""
+
+    def explode(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, _, number, text in _numbered(batch.column(1), shared.value):
+                pairs, of = _known_pairs(number, text, shared.value, bits)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first + of]), pa.array(pairs)], names=["row", "pair"])
+
+    return rows.select("row", "text").mapInArrow(explode, "row long, pair long")
+
+
 def score_documents(documents: DataFrame, bits: int = VOCABULARY_BITS) -> DataFrame:
     """doc_id, n_words, log_score (the sum over all words) and perplexity of every distinct (doc_id, text).
 
@@ -105,10 +140,8 @@ def score_documents(documents: DataFrame, bits: int = VOCABULARY_BITS) -> DataFr
     spark = documents.sparkSession
     vocabulary = Vocabulary.of(stored(word_counts(documents), "word-counts"), bits)
     shared = spark.sparkContext.broadcast(vocabulary)
-    # The pairs are made again for each use: that is cheaper than to keep them.
-    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), _backed_off(shared, bits)("text").alias("s"))
-    exploded = rows.select("row", F.explode("s.pairs").alias("pair"))
-    seen = exploded.groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAIR_COUNT)
+    rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    seen = pair_counts(documents, shared, bits).where(F.col("n") >= MIN_PAIR_COUNT)
     # At most 2**bits rows, so these small sides can be sent everywhere.
     words = spark.createDataFrame(pa.table({"number": np.arange(len(vocabulary.log_counts)), "log_count": vocabulary.log_counts}))
     first = F.broadcast(words.select(F.col("number").alias("a"), F.col("log_count").alias("log_a")))
@@ -117,8 +150,10 @@ def score_documents(documents: DataFrame, bits: int = VOCABULARY_BITS) -> DataFr
     gains = (seen.withColumn("a", F.shiftright("pair", bits)).withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << bits) - 1)))
              .join(first, "a").join(second, "b").select("pair", gain.alias("gain")))
 
-    summed = exploded.join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("log_score"))
-    parts = rows.select("row", "doc_id", "s.n_words", "s.log_score", F.lit(1).alias("copies")).unionByName(
+    # The pairs are made again here: that is cheaper than to keep them.
+    summed = explode_pairs(rows, shared, bits).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("log_score"))
+    scored = rows.select("row", "doc_id", _backed_off(shared)("text").alias("s"))
+    parts = scored.select("row", "doc_id", "s.n_words", "s.log_score", F.lit(1).alias("copies")).unionByName(
         summed.select("row", "log_score", F.lit(0).alias("copies")), allowMissingColumns=True)
     total = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_words", "log_score", "copies")))
     n_words, score = (F.col("n_words") / F.col("copies")).cast("long"), F.col("log_score") / F.col("copies")
