@@ -6,9 +6,8 @@ differences, some group has at most one differing element, hence a part in which
 both sets agree: enumerating the subsets of one part of every group gives
 signatures of which linked sets share at least one.
 
-A signature may be shared by thousands of sets, so pairs are not enumerated.  All
-sets that share signatures with the same smallest set form one candidate group.
-Groups are compared twice, in blocks of bounded size: first by parity sketches,
+A signature may be shared by thousands of sets, so pairs are not enumerated.  The
+sets that share a signature form a candidate group.  Groups are compared twice, in blocks of bounded size: first by parity sketches,
 whose differing bits never outnumber the differing elements, which dismisses
 almost all unlike sets without their elements, then by the elements themselves.
 A block reports for every set one other that it hangs together with, so the
@@ -35,9 +34,9 @@ MIN_PERCENT = 90
 
 PARTS = 2
 #: 64-bit words of a parity sketch.
-PARITY_WORDS = 32
+PARITY_WORDS = 16
 #: Sets, and elements or sketch words, that a block of a candidate group holds on average at most.
-BLOCK_SETS = 256
+BLOCK_SETS = 1024
 BLOCK_ITEMS = 1 << 18
 #: Columns of the membership matrix that are held at a time.
 MATRIX_COLUMNS = 4096
@@ -175,10 +174,10 @@ def shingle_set(text: Column | str, n: int) -> Column:
 def _may_link(size: np.ndarray, sketches: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
     """Which sets of a block differ in few enough bits to link."""
     bits = sketches.view(np.uint64).reshape(len(size), PARITY_WORDS)
-    differ = np.zeros((len(size), len(size)), np.int64)
-    for word in bits.T:
+    differ = np.zeros((len(size), len(size)), np.int16)
+    for word in np.ascontiguousarray(bits.T):
         differ += np.bitwise_count(word[:, None] ^ word)
-    return differ * (100 + percent) <= (100 - percent) * (size[:, None] + size)
+    return differ <= (100 - percent) * (size[:, None] + size) // (100 + percent)
 
 
 def _do_link(size: np.ndarray, elements: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
@@ -208,17 +207,21 @@ def _first_in_reach(near: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def _links_within(groups: DataFrame, near: Callable[..., np.ndarray], percent: int) -> DataFrame:
-    """Pairs (a, b) that connect what ``near`` links within each group g of the rows (g, x, n_shingles, items).
+def _deal(groups: DataFrame, volume: Column) -> DataFrame:
+    """The rows (g, x, ...) of groups with two sets or more, once for each pair of blocks (low, high) they are in.
 
     A large group is cut by hash into blocks, and each two blocks meet in one task.
     """
-    many = groups.groupBy("g").agg(F.count("*").alias("sets"), F.sum(F.size("items")).alias("volume")).where("sets > 1")
+    many = groups.groupBy("g").agg(F.count("*").alias("sets"), F.sum(volume).alias("volume")).where("sets > 1")
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("volume") / BLOCK_ITEMS)).cast("int")
     dealt = groups.join(many.select("g", blocks.alias("blocks")), "g").withColumn("mine", F.pmod(F.xxhash64("x"), "blocks").cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("mine")) | (F.col("blocks") == 1))
-    dealt = dealt.withColumn("other", F.explode(others)).select(
-        "g", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "x", "n_shingles", "items")
+    dealt = dealt.withColumn("other", F.explode(others))
+    return dealt.withColumns({"low": F.least("mine", "other"), "high": F.greatest("mine", "other")}).drop("blocks", "mine", "other")
+
+
+def _links_within(dealt: DataFrame, near: Callable[..., np.ndarray], percent: int) -> DataFrame:
+    """Pairs (a, b) that connect what ``near`` links within each two blocks of the rows (g, low, high, x, n_shingles, items)."""
 
     def compare(batches):
         rest = None
@@ -247,7 +250,7 @@ def _links_within(groups: DataFrame, near: Callable[..., np.ndarray], percent: i
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
     keys = ["g", "low", "high"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
 
 
 def _changes(table: pa.Table) -> np.ndarray:
@@ -273,19 +276,23 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     rows = stored(texts.select("doc_id", sketch_of("text", shingle_words, plan).alias("s")).select("doc_id", "s.*"), "shingle-signatures")
 
     members = rows.select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("x"))
-    buckets = members.groupBy("bucket").agg(F.min("x").alias("g"), F.max("x").alias("last")).where("g < last").select("bucket", "g")
-    groups = stored(members.join(buckets, "bucket").select("g", "x").distinct(), "candidate-groups")
+    shared = members.groupBy("bucket").agg(F.min("x").alias("least"), F.max("x").alias("last")).where("least < last").select("bucket")
+    shared = stored(members.join(shared, "bucket").distinct(), "shared-signatures")
+    # Copies share many signatures: one is enough of those that the same sets have.
+    same = shared.groupBy("bucket").agg(F.bit_xor(F.xxhash64("x")).alias("sets"), F.count("*").alias("n"))
+    groups = shared.join(same.groupBy("sets", "n").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket").withColumnRenamed("bucket", "g")
+    groups = stored(groups, "candidate-groups")
 
     one_each = rows.join(groups.select(F.col("x").alias("set_key")).distinct(), "set_key", "left_semi").groupBy(F.col("set_key").alias("x")).agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("items"))
     one_each = stored(one_each, "candidate-sketches")
-    alike = connected_components(_links_within(groups.join(one_each.drop("doc_id"), "x"), _may_link, min_percent))
+    alike = connected_components(_links_within(_deal(groups, F.lit(PARITY_WORDS)).join(one_each.drop("doc_id"), "x"), _may_link, min_percent))
 
     wanted = alike.join(one_each.select("x", "doc_id", "n_shingles"), alike["node"] == F.col("x")).select(F.col("component").alias("g"), "x", "doc_id", "n_shingles")
     sets = texts.join(wanted, "doc_id").select("g", "x", "n_shingles", shingle_set("text", shingle_words).alias("s"))
     # Another row with the same doc_id may hold another text.
     sets = sets.where("x = s.set_key").select("g", "x", "n_shingles", F.col("s.elements").alias("items"))
-    components = connected_components(_links_within(stored(sets, "candidate-sets"), _do_link, min_percent))
+    components = connected_components(_links_within(_deal(stored(sets, "candidate-sets"), F.size("items")), _do_link, min_percent))
 
     rows = rows.select("doc_id", "n_shingles", "set_key")
     rows = rows.join(components, rows["set_key"] == components["node"], "left").withColumn("component", F.coalesce("component", "set_key"))
