@@ -24,7 +24,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the smallest doc_id of each group of near copies (5-word shingles, 80 percent alike)."""
     name = fresh_name(docs, "kept_id")
     classes = jaccard.link_similar(docs, shingle_words=5, min_percent=80)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct().withColumnRenamed("doc_id", name)
+    kept = stored(classes.where("doc_id = component_id").select("doc_id").distinct().withColumnRenamed("doc_id", name), "kept-documents")
     return docs.join(kept, docs["doc_id"] == kept[name], "left_semi")
 
 

@@ -7,11 +7,13 @@ both sets agree: enumerating the subsets of one part of every group gives
 signatures of which linked sets share at least one.
 
 A signature may be shared by thousands of sets, so pairs are not enumerated.  The
-sets that share a signature form a candidate group.  Groups are compared twice, in blocks of bounded size: first by parity sketches,
-whose differing bits never outnumber the differing elements, which dismisses
-almost all unlike sets without their elements, then by the elements themselves.
-A block reports for every set one other that it hangs together with, so the
-rows grow with the sets and not with their pairs.
+least set with a signature leads the others that have it, and all sets with the
+same leader form one candidate group.  Groups are compared twice, in blocks of
+bounded size: first by parity sketches, whose differing bits never outnumber the
+differing elements, which dismisses almost all unlike sets without their
+elements, then by the elements themselves.  A block reports for every set one
+other that it hangs together with, so the rows grow with the sets and not with
+their pairs.
 """
 
 from __future__ import annotations
@@ -33,13 +35,15 @@ SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 
 PARTS = 2
-#: 64-bit words of a parity sketch.
+#: 64-bit words of a parity sketch; doubled until there are as many bits as elements.
 PARITY_WORDS = 16
 #: Sets, and elements or sketch words, that a block of a candidate group holds on average at most.
 BLOCK_SETS = 1024
 BLOCK_ITEMS = 1 << 18
 #: Columns of the membership matrix that are held at a time.
 MATRIX_COLUMNS = 4096
+#: Signatures that are packed into one set of rows for the shuffle.
+PACK_SIGNATURES = 1 << 20
 #: Bits of a set's key that hold its size, so that keys sort by size first.
 SIZE_BITS = 22
 
@@ -123,12 +127,15 @@ def _set_keys(keys: np.ndarray, owner: np.ndarray, size: np.ndarray) -> np.ndarr
     return np.where(size > 0, (np.minimum(size, largest) << (63 - SIZE_BITS)) | (mix(total) >> U64(1 + SIZE_BITS)).astype(np.int64), 0)
 
 
-def _parities(keys: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
-    """Sketches in which every element flips one bit of its set's words."""
-    bits = np.zeros((n_sets, PARITY_WORDS), np.uint64)
+def _parities(keys: np.ndarray, owner: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches in which every element flips one bit of its set's words, and how many words each set has."""
+    doublings = np.ceil(np.log2(np.maximum(size / (64 * PARITY_WORDS), 1))).astype(np.int64)
+    words = PARITY_WORDS << doublings
+    first = np.append(0, np.cumsum(words))
+    bits = np.zeros(first[-1], np.uint64)
     place = mix(keys ^ U64(0x5C5C5C5C5C5C5C5C))
-    np.bitwise_xor.at(bits, (owner, (place >> U64(32)).astype(np.int64) % PARITY_WORDS), U64(1) << (place & U64(63)))
-    return bits
+    np.bitwise_xor.at(bits, first[owner] + (place >> U64(32)).astype(np.int64) % words[owner], U64(1) << (place & U64(63)))
+    return bits, words
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -136,20 +143,19 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def sketch_of(text: Column | str, n: int, plan: Plan) -> Column:
-    """Struct of the size of a text's shingle set, the set's key, its parity sketch and its signatures."""
-    names = ["n_shingles", "set_key", "parity", "signatures"]
-    empty = pa.struct(list(zip(names, [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())])))
+def sketch_of(text: Column | str, n: int) -> Column:
+    """Struct of the size of a text's shingle set, the set's key and its parity sketch."""
+    names = ["n_shingles", "set_key", "parity"]
+    empty = pa.struct(list(zip(names, [pa.int64(), pa.int64(), pa.list_(pa.int64())])))
 
-    @arrow_udf("n_shingles long, set_key long, parity array<long>, signatures array<long>")
+    @arrow_udf("n_shingles long, set_key long, parity array<long>")
     def sketch(column: pa.Array) -> pa.Array:
         parts = []
         for _, texts in texts_of(column):
             keys, owner = shingles(texts, n)
             size = np.bincount(owner, minlength=len(texts))
-            parity = _lists(_parities(keys, owner, len(texts)).ravel(), np.full(len(texts), PARITY_WORDS))
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(size), pa.array(_set_keys(keys, owner, size)), parity, _lists(*signatures(keys, owner, size, plan))], names=names))
+            parity = _lists(*_parities(keys, owner, size))
+            parts.append(pa.StructArray.from_arrays([pa.array(size), pa.array(_set_keys(keys, owner, size)), parity], names=names))
         return pa.concat_arrays(parts) if parts else pa.array([], empty)
 
     return sketch(text)
@@ -171,13 +177,84 @@ def shingle_set(text: Column | str, n: int) -> Column:
     return hashes.asNondeterministic()(text)
 
 
+def candidate_groups(texts: DataFrame, n: int, plan: Plan) -> DataFrame:
+    """Distinct rows (g, x): the sets ``x`` that share a signature of which ``g`` is the least set, ``g`` included.
+
+    Signatures are by far the most numerous rows, so they are shuffled once only,
+    packed into long arrays.  Spark then sorts them, and groups of any size stream by.
+    """
+    slices = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sign(batches):
+        made, n_made = [], 0
+        for batch in batches:
+            for _, some in texts_of(batch.column(0)):
+                keys, owner = shingles(some, n)
+                size = np.bincount(owner, minlength=len(some))
+                made.append((_set_keys(keys, owner, size), *signatures(keys, owner, size, plan)))
+                n_made += len(made[-1][1])
+                if n_made >= PACK_SIGNATURES:
+                    yield pack(made)
+                    made, n_made = [], 0
+        if made:
+            yield pack(made)
+
+    def pack(made):
+        sets, values, counts = (np.concatenate(c) for c in zip(*made))
+        # Copies have the same signatures: one of them will do.
+        first = np.zeros(len(sets), bool)
+        first[np.unique(sets, return_index=True)[1]] = True
+        values, sets = values[np.repeat(first, counts)], np.repeat(sets[first], counts[first])
+        part = ((values >> U64(32)) % U64(slices)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        numbers, sizes = np.unique(part, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(numbers), _lists(values[order], sizes), _lists(sets[order], sizes)], names=["part", "bucket", "x"])
+
+    def lead(batches):
+        last, leader = None, 0
+        for batch in batches:
+            bucket, x = (c.to_numpy() for c in batch.columns)
+            if not len(x):
+                continue
+            new = np.append(True, bucket[1:] != bucket[:-1])
+            least = x[np.maximum.accumulate(np.where(new, np.arange(len(x)), 0))]
+            if last is not None:
+                least[bucket == last] = leader
+            last, leader = bucket[-1], least[-1]
+            led = x != least
+            g = least[led]
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(g, g)), pa.array(np.append(g, x[led]))], names=["g", "x"])
+
+    packed = texts.select("text").mapInArrow(sign, "part int, bucket array<long>, x array<long>").repartition("part")
+    return packed.select(F.inline(F.arrays_zip("bucket", "x"))).sortWithinPartitions("bucket", "x").mapInArrow(lead, "g long, x long").distinct()
+
+
 def _may_link(size: np.ndarray, sketches: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
     """Which sets of a block differ in few enough bits to link."""
-    bits = sketches.view(np.uint64).reshape(len(size), PARITY_WORDS)
-    differ = np.zeros((len(size), len(size)), np.int16)
-    for word in np.ascontiguousarray(bits.T):
-        differ += np.bitwise_count(word[:, None] ^ word)
-    return differ <= (100 - percent) * (size[:, None] + size) // (100 + percent)
+    words = np.bincount(owner, minlength=len(size))
+    near = np.zeros((len(size), len(size)), bool)
+
+    def close(some: np.ndarray, bits: np.ndarray, width: int) -> np.ndarray:
+        differ = np.zeros((len(some), len(some)), np.int32)
+        for word in np.ascontiguousarray(bits.T):
+            differ += np.bitwise_count(word[:, None] ^ word)
+        found = differ <= (100 - percent) * (size[some][:, None] + size[some]) // (100 + percent)
+        found &= (words[some] == width)[:, None] | (words[some] == width)
+        np.fill_diagonal(found, False)
+        return found
+
+    for width in np.unique(words):
+        # A longer sketch folds into a shorter one, so two sets are compared at the width of the shorter.
+        some = np.flatnonzero(words >= width)
+        bits = np.zeros((len(some), width), np.uint64)
+        for longer in np.unique(words[some]):
+            folds = sketches[words[owner] == longer].view(np.uint64).reshape(-1, longer // width, width)
+            bits[words[some] == longer] = np.bitwise_xor.reduce(folds, axis=1)
+        # A quarter of the words dismisses most sets.
+        alive = close(some, bits[:, : width // 4], width).any(1)
+        some, bits = some[alive], bits[alive]
+        near[np.ix_(some, some)] |= close(some, bits, width)
+    return near
 
 
 def _do_link(size: np.ndarray, elements: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
@@ -273,22 +350,19 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     """
     plan = Plan(min_percent)
     texts = documents.select("doc_id", "text")
-    rows = stored(texts.select("doc_id", sketch_of("text", shingle_words, plan).alias("s")).select("doc_id", "s.*"), "shingle-signatures")
-
-    members = rows.select(F.explode("signatures").alias("bucket"), F.col("set_key").alias("x"))
-    shared = members.groupBy("bucket").agg(F.min("x").alias("least"), F.max("x").alias("last")).where("least < last").select("bucket")
-    shared = stored(members.join(shared, "bucket").distinct(), "shared-signatures")
-    # Copies share many signatures: one is enough of those that the same sets have.
-    same = shared.groupBy("bucket").agg(F.bit_xor(F.xxhash64("x")).alias("sets"), F.count("*").alias("n"))
-    groups = shared.join(same.groupBy("sets", "n").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket").withColumnRenamed("bucket", "g")
-    groups = stored(groups, "candidate-groups")
+    rows = stored(texts.select("doc_id", sketch_of("text", shingle_words).alias("s")).select("doc_id", "s.*"), "shingle-sketches")
+    groups = stored(candidate_groups(texts, shingle_words, plan), "candidate-groups")
 
     one_each = rows.join(groups.select(F.col("x").alias("set_key")).distinct(), "set_key", "left_semi").groupBy(F.col("set_key").alias("x")).agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("items"))
     one_each = stored(one_each, "candidate-sketches")
-    alike = connected_components(_links_within(_deal(groups, F.lit(PARITY_WORDS)).join(one_each.drop("doc_id"), "x"), _may_link, min_percent))
+    # A set's key starts with its size, which bounds the words of its sketch.
+    sketch_words = PARITY_WORDS + F.shiftright("x", 63 - SIZE_BITS) / 32
+    alike = connected_components(_links_within(_deal(groups, sketch_words).join(one_each.drop("doc_id"), "x"), _may_link, min_percent))
 
     wanted = alike.join(one_each.select("x", "doc_id", "n_shingles"), alike["node"] == F.col("x")).select(F.col("component").alias("g"), "x", "doc_id", "n_shingles")
+    # Stored, its size is known before the join, and texts need no shuffle where it is small.
+    wanted = stored(wanted, "candidates")
     sets = texts.join(wanted, "doc_id").select("g", "x", "n_shingles", shingle_set("text", shingle_words).alias("s"))
     # Another row with the same doc_id may hold another text.
     sets = sets.where("x = s.set_key").select("g", "x", "n_shingles", F.col("s.elements").alias("items"))
