@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tidings.operators import posts as po
 
 # made-up feed lines, one per resolution case and per reject reason
@@ -64,3 +66,11 @@ def test_outcomes_cover_every_line(spark):
     outcomes = po.line_outcomes(lines).groupBy("outcome").count().collect()
     assert sum(r["count"] for r in outcomes) == len(LINES)
     assert {r["outcome"] for r in outcomes} <= set(po.OUTCOMES)
+
+
+def test_top_hashtags(spark):
+    texts = [("#Game #game on", "Positive"), ("#a#b c# code", "Negative"), ("#game_1, #http://x.y #@you", "Neutral"), ("#game!", "Negative")]
+    posts = spark.createDataFrame([("t", t, label) for t, label in texts], "topic string, text string, label string")
+    tagged = posts.withColumn("tags", po.hashtags(F.col("text")))
+    rows = [tuple(r) for r in po.top_hashtags(tagged, 3).orderBy("rank").collect()]
+    assert rows == [("t", 1, "game", 2, 0.5, 0.5), ("t", 2, "a", 1, 0.0, 1.0), ("t", 3, "b", 1, 0.0, 1.0)]

@@ -63,3 +63,15 @@ def test_spam_consistency(spark, sf001):
     top = spam.top_spam_documents(spark, sf001, k=5).collect()
     assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
     assert top[0]["cosine"] == max(scores.values())
+
+
+def test_city_trees_are_whole(spark, sf001):
+    points = {r["city"]: r["count"] for r in outlets.outlet_points(spark, sf001).groupBy("city").count().collect()}
+    trees = {}
+    for r in outlets.linkage_average_by_city(spark, sf001).orderBy("city", "step").collect():
+        trees.setdefault(r["city"], []).append(r)
+    assert {c: len(t) + 1 for c, t in trees.items()} == {c: n for c, n in points.items() if n > 1}
+    for city, tree in trees.items():
+        assert [r["step"] for r in tree] == list(range(1, len(tree) + 1))
+        assert tree[-1]["size"] == points[city]
+        assert all(a["height"] <= b["height"] + 1e-9 for a, b in zip(tree, tree[1:]))

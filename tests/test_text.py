@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tidings.functions import text as tx
+from tidings.functions.stemming import porter_stem
 
 STOP = ["the", "is", "not"]
 
@@ -64,3 +65,8 @@ def test_stopwords_and_emoticons(spark):
     assert kept == ["The", "...", "url", "x", "x"]
     emo = spark.createDataFrame([([":-)", "xp", "XP", "xP", "<3", "ok", ";("],)], "tokens array<string>")
     assert emo.select(tx.remove_emoticons("tokens").alias("t")).first()["t"] == ["xP", "ok"]
+
+
+def test_final_y_in_stems():
+    words = {"cry": "cri", "happy": "happi", "money": "money", "sky": "sky", "skies": "sky", "by": "by"}
+    assert {w: porter_stem(w) for w in words} == words

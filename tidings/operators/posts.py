@@ -16,11 +16,12 @@ pipelines with the scan and works unchanged on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidings.functions.text import WORD_CHARS, WS
+from tidings.functions.text import WORD_CHARS, WS, fold_case, mask_mentions, mask_urls
+from tidings.functions.wordlists import PLACEHOLDERS
 
 REJECT_REASONS = ["blank", "malformed", "control", "null_truncated", "missing_text"]
 OUTCOMES = REJECT_REASONS + ["not_english", "not_tracked", "kept"]
@@ -211,3 +212,23 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
     """:func:`rejected_lines` over the output of :func:`parse_lines`."""
     return (parsed.filter(F.col("parse_outcome").isNotNull())
             .select("line_id", F.col("parse_outcome").alias("reason"), "payload", "received_at"))
+
+
+def hashtags(text: Column) -> Column:
+    """The distinct hashtags of a text, lower-cased and without their #; masked links and mentions are none."""
+    masked = mask_mentions(mask_urls(fold_case(text)))
+    tags = F.regexp_extract_all(masked, F.lit(r"#([\p{L}\p{Nd}_]+)"), 1)
+    return F.array_distinct(F.filter(tags, lambda t: ~t.isin(*PLACEHOLDERS)))
+
+
+def top_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """topic, rank, tag, n, positive, negative of the ``k`` tags with most posts in each topic.
+
+    ``posts`` has topic, tags and label; equal counts rank by tag.
+    """
+    counts = posts.select("topic", "label", F.explode("tags").alias("tag")).groupBy("topic", "tag").agg(
+        F.count("*").alias("n"),
+        F.avg((F.col("label") == "Positive").cast("int")).alias("positive"),
+        F.avg((F.col("label") == "Negative").cast("int")).alias("negative"))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("n").desc(), "tag"))
+    return counts.withColumn("rank", rank).filter(F.col("rank") <= k).select("topic", "rank", "tag", "n", "positive", "negative")

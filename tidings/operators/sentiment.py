@@ -13,8 +13,9 @@ Naive Bayes (live classifier)
     are lower-cased and at least three characters long.
 
 Lexicon polarity (evaluation classifier)
-    Mean polarity of the matched words; an intensifier multiplies the next
-    matched word (clamped to [-1, 1]) and counts once; a preceding ``never``
+    Mean polarity of the matched words.  A modifier multiplies the matched word
+    after it, itself a modifier or not (clamped to [-1, 1]), and then has no value
+    of its own; ``never`` before a word or before the modifiers ahead of it
     multiplies by -0.5.  Computed in exact decimals so thresholds are exact.
 """
 
@@ -23,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.config import materialize
@@ -67,6 +68,13 @@ def document_words(tokens: Column, min_chars: int = 3) -> Column:
     return F.array_distinct(F.filter(lowered, lambda t: F.length(t) >= min_chars))
 
 
+def word_log_ratio(n_pos: Column, n_neg: Column) -> Column:
+    """Evidence of a word found in df_pos of n_pos positive and df_neg of n_neg negative documents."""
+    ratio = F.log((F.col("df_pos") + 0.5) / (n_pos + 1.0)) - F.log((F.col("df_neg") + 0.5) / (n_neg + 1.0))
+    everywhere = (F.col("df_pos") == n_pos) & (F.col("df_neg") == n_neg)
+    return F.when(everywhere, F.lit(0.0)).otherwise(ratio)
+
+
 def train_naive_bayes(reviews: DataFrame, text: str = "text", label: str = "label",
                       pos: str = "pos", neg: str = "neg") -> NaiveBayesModel:
     """Train the word-presence model from labelled documents.
@@ -88,13 +96,10 @@ def train_naive_bayes(reviews: DataFrame, text: str = "text", label: str = "labe
                 .groupBy("term")
                 .agg(F.count_if(F.col("_label") == pos).alias("df_pos"),
                      F.count_if(F.col("_label") == neg).alias("df_neg")))
-    ratio = (F.log((F.col("df_pos") + 0.5) / F.lit(n_pos + 1.0))
-             - F.log((F.col("df_neg") + 0.5) / F.lit(n_neg + 1.0)))
-    everywhere = (F.col("df_pos") == n_pos) & (F.col("df_neg") == n_neg)
     terms = per_word.select(
         "term", "df_pos", "df_neg",
         F.lit(n_pos).cast("bigint").alias("n_pos"), F.lit(n_neg).cast("bigint").alias("n_neg"),
-        F.when(everywhere, F.lit(0.0)).otherwise(ratio).alias("log_ratio"))
+        word_log_ratio(F.lit(n_pos), F.lit(n_neg)).alias("log_ratio"))
     terms = materialize(terms)
     docs.unpersist()
     return NaiveBayesModel(terms=terms, n_pos=n_pos, n_neg=n_neg, n_terms=terms.count())
@@ -131,6 +136,44 @@ def score_naive_bayes(posts: DataFrame, model: NaiveBayesModel, key: str = "line
             .withColumn("label", label_by_log_odds(F.col("log_odds"))))
 
 
+def cross_validate_naive_bayes(reviews: DataFrame, folds: int = 5, key: str = "doc_id", text: str = "text",
+                               label: str = "label", pos: str = "pos", neg: str = "neg") -> DataFrame:
+    """fold, n, correct, undecided, accuracy: each fold predicted by a model of all others.
+
+    A row's fold is the remainder of its key.  No model is trained per fold: the
+    counts of a word in the other folds are its total less those of the fold.
+    """
+    docs = materialize(
+        reviews.filter(F.col(label).isin(pos, neg))
+        .select(F.col(key).alias("_key"), F.pmod(F.col(key), F.lit(folds)).cast("int").alias("fold"),
+                (F.col(label) == pos).alias("_pos"),
+                document_words(tokenize(F.coalesce(F.col(text), F.lit("")))).alias("_words")))
+    counts = [F.count_if("_pos").alias("df_pos"), F.count_if(~F.col("_pos")).alias("df_neg")]
+
+    def elsewhere(by: list[str]) -> list[Column]:
+        rows = Window.partitionBy(*by)
+        return [(F.sum(c).over(rows) - F.col(c)).alias(c) for c in ("df_pos", "df_neg")]
+
+    # one row per fold, and at most one per fold for each word
+    sizes = docs.groupBy("fold").agg(*counts).select("fold", *elsewhere([])).select(
+        "fold", F.col("df_pos").alias("n_pos"), F.col("df_neg").alias("n_neg"))
+    words = docs.select("_key", "fold", "_pos", F.explode("_words").alias("term"))
+    model = words.groupBy("term", "fold").agg(*counts).select("term", "fold", *elsewhere(["term"]))
+    known = model.filter("df_pos + df_neg > 0").join(F.broadcast(sizes), "fold")
+    ratios = known.select("term", "fold", word_log_ratio(F.col("n_pos"), F.col("n_neg")).cast(_SUM_TYPE).alias("_ratio"))
+    evidence = words.join(ratios, ["term", "fold"]).groupBy("_key").agg(F.sum("_ratio").cast("double").alias("_evidence"))
+
+    prior = F.log((F.col("n_pos") + 0.5) / (F.col("n_neg") + 0.5))
+    log_odds = prior + F.coalesce("_evidence", F.lit(0.0))
+    predicted = (docs.select("_key", "fold", "_pos").join(evidence, "_key", "left").join(F.broadcast(sizes), "fold")
+                 .select("fold", "_pos", label_by_log_odds(log_odds, pos, neg, "").alias("_predicted")))
+    right = F.col("_predicted") == F.when(F.col("_pos"), pos).otherwise(neg)
+    return (predicted.groupBy("fold")
+            .agg(F.count("*").alias("n"), F.count_if(right).alias("correct"),
+                 F.count_if(F.col("_predicted") == "").alias("undecided"))
+            .withColumn("accuracy", F.col("correct") / F.col("n")))
+
+
 def score_naive_bayes_rows(posts: DataFrame, model: NaiveBayesModel, clean: str = "clean") -> DataFrame:
     """Score rows that have no unique key (repeated rows stay repeated).
 
@@ -173,38 +216,34 @@ def _entry(polarity: Column, intensity: Column, is_modifier: Column) -> Column:
 def polarity_sum_count(tokens: Column, entries: Column, negation: str = "never") -> tuple[Column, Column]:
     """Exact (sum, count) of the per-word polarity values of one text.
 
-    ``tokens`` is the token array and ``entries`` the aligned array of
-    lexicon entries (null where a token is not in the lexicon); both must be
-    plain columns, since every rule indexes into them.
+    ``tokens`` is the token array and ``entries`` the aligned array of lexicon
+    entries (null where a token is not in the lexicon).  One pass over the text:
+    a modifier's own value waits until the next token shows whether it counts.
     """
-    def at(arr, i):
-        # 0-based position -> element, null outside the array
-        return F.try_element_at(arr, F.when(i >= 0, i + 1))
-
-    def is_word(i):
-        e = at(entries, i)
-        return F.coalesce(e.isNotNull() & ~e["m"], F.lit(False))
-
-    def is_mod(i):
-        e = at(entries, i)
-        return F.coalesce(e.isNotNull() & e["m"], F.lit(False))
-
-    def negated(value, i):
-        return F.when(F.coalesce(at(tokens, i) == F.lit(negation), F.lit(False)),
-                      value * F.lit(-0.5).cast(_VALUE_TYPE)).otherwise(value)
-
-    def value(e, i):
-        boosted = F.least(F.greatest(e["p"] * at(entries, i - 1)["i"], F.lit(-1).cast(_VALUE_TYPE)),
-                          F.lit(1).cast(_VALUE_TYPE))
-        word = F.when(is_mod(i - 1), negated(boosted, i - 2)).otherwise(negated(e["p"], i - 1))
-        return (F.when(e.isNull(), F.lit(None))
-                .when(~e["m"], word.cast(_ACC_TYPE))
-                .when(is_word(i + 1), F.lit(None))
-                .otherwise(negated(e["p"], i - 1).cast(_ACC_TYPE))).cast(_ACC_TYPE)
-
-    values = F.filter(F.transform(entries, value), lambda v: v.isNotNull())
-    total = F.aggregate(values, F.lit(0).cast(_ACC_TYPE), lambda acc, v: (acc + v).cast(_ACC_TYPE))
-    return total, F.size(values)
+    zero, none = F.lit(0).cast(_ACC_TYPE), F.lit(None)
+    start = F.struct(zero.alias("total"), F.lit(0).alias("n"), none.cast(_ACC_TYPE).alias("waiting"),
+                     none.cast(_VALUE_TYPE).alias("boost"), F.lit(False).alias("negated"))
+
+    def step(state: Column, word: Column) -> Column:
+        entry = word["e"]
+        modifier = F.coalesce(entry["m"], F.lit(False))
+        one = F.lit(1).cast(_VALUE_TYPE)
+        boosted = F.when(state["boost"].isNull(), entry["p"]).otherwise(
+            F.least(F.greatest(entry["p"] * state["boost"], -one), one))
+        value = F.when(state["negated"], boosted * F.lit(-0.5).cast(_VALUE_TYPE)).otherwise(boosted).cast(_ACC_TYPE)
+        counted = F.when(entry.isNull(), state["waiting"]).when(~modifier, value)
+        return F.struct(
+            (state["total"] + F.coalesce(counted, zero)).cast(_ACC_TYPE).alias("total"),
+            (state["n"] + counted.isNotNull().cast("int")).alias("n"),
+            F.when(modifier, value).alias("waiting"),
+            F.when(modifier, entry["i"]).alias("boost"),
+            ((word["t"] == F.lit(negation)) | (modifier & state["negated"])).alias("negated"))
+
+    words = F.zip_with(tokens, entries, lambda t, e: F.struct(t.alias("t"), e.alias("e")))
+    end = F.aggregate(words, start, step, lambda s: F.struct(
+        (s["total"] + F.coalesce(s["waiting"], zero)).cast(_ACC_TYPE).alias("total"),
+        (s["n"] + s["waiting"].isNotNull().cast("int")).alias("n")))
+    return end["total"], end["n"]
 
 
 def polarity_columns(tokens: Column, entries: Column, positive_above: float, negative_below: float,

@@ -128,6 +128,13 @@ def score_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.score_naive_bayes(posts.select("line_id", "clean"), model)
 
 
+def topic_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of each topic and how positive and negative their posts are."""
+    posts = kept_clean_posts(spark, base_dir).select("line_id", "topic", "clean", po.hashtags(F.col("text")).alias("tags"))
+    scored = se.score_naive_bayes(posts, kept_lines_model(spark, base_dir), keep=("topic", "tags"))
+    return po.top_hashtags(scored, k)
+
+
 def post_polarity(spark: SparkSession, base_dir: str, positive_above: float = 0.0,
                   negative_below: float = 0.0) -> DataFrame:
     """line_id, topic, polarity, sentiment of kept live posts by lexicon polarity."""
