@@ -63,3 +63,25 @@ def test_no_labels_and_no_documents(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.keep_good(documents, quality.train_quality_model(documents, labels)).count() == 0
+
+
+def test_toxic_documents_are_rejected_however_good(spark):
+    def text(i):
+        # Made-up insults: one that stands alone and one that begins longer words.
+        split = prose(i, 40 + i % 50).split(" ")
+        if i % 4 == 0:
+            split[5::9] = [("Grobbel!" if i % 8 else f"schnurf{k}") for k in range(len(split[5::9]))]
+        return " ".join(split)
+
+    quality_rows = list(labelled(120))
+    texts = [t for t, _ in quality_rows] + [text(i) for i in range(1000, 1400)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame(
+        [(i, q, None) for i, (_, q) in enumerate(quality_rows)] + [(120 + i, 1, int(i % 4 == 0)) for i in range(300)],
+        "doc_id long, quality int, toxic int")
+    model = quality.train_quality_model(documents, labels)
+    unseen = documents.where("doc_id >= 420")
+    clean = {120 + i for i in range(300, 400) if i % 4}
+    assert {r["doc_id"] for r in quality.keep_good(unseen, model).collect()} == clean
+    verdicts = unseen.select("doc_id", quality.quality_of(spark, "text", model).alias("q")).where("q.kept")
+    assert {r["doc_id"] for r in verdicts.collect()} == clean
