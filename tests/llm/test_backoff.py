@@ -7,37 +7,26 @@ from tidings.llm.backoff import score_documents
 from tests.llm.samples import ODD_TEXTS, prose
 
 
-def scores_by_hand(texts, size):
+def scores_by_hand(texts):
     split = [[w.lower() for w in (t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").replace("\x0b", " ").replace("\x0c", " ").split(" ") if w] for t in texts]
     one = Counter(w for words in split for w in words)
-    levels = sorted(set(one.values()), reverse=True)
-    known, least = set(), None
-    for n in levels:
-        more = {w for w in one if one[w] == n}
-        if len(known) + len(more) >= size:
-            break
-        known |= more
-    two = Counter(p for words in split for p in zip(words, words[1:]) if known.issuperset(p))
-    total, rest = sum(one.values()), [n for w, n in one.items() if w not in known]
-
-    def share(word):
-        return (one[word] if word in known else max(sum(rest), 1) / max(len(rest), 1)) / total
-
+    two = Counter(p for words in split for p in zip(words, words[1:]))
+    total = sum(one.values())
     for words in split:
         score = 0.0
         for i, w in enumerate(words):
-            pair = (words[i - 1], w) if i else None
-            score += math.log(share(w) if not i else two[pair] / one[words[i - 1]] if two[pair] >= 2 else 0.4 * share(w))
+            seen = two[words[i - 1], w] if i else 0
+            score += math.log(seen / one[words[i - 1]] if seen else (0.4 if i else 1) * one[w] / total)
         yield len(words), score
 
 
-@pytest.mark.parametrize("bits", [18, 7])
-def test_scores_equal_the_definition(spark, bits):
+@pytest.mark.parametrize("frequent", [1 << 18, 100, 0])
+def test_scores_equal_the_definition(spark, frequent):
     texts = [prose(i, 10 + i, 300) for i in range(80)] + [t.lower() if t else t for t in ODD_TEXTS]
     documents = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], "doc_id long, text string")
-    got = {r["doc_id"]: r for r in score_documents(documents, bits).collect()}
+    got = {r["doc_id"]: r for r in score_documents(documents, frequent).collect()}
     assert len(got) == len(texts)
-    for i, (n, score) in enumerate(scores_by_hand([*texts, texts[0]], 1 << bits)):
+    for i, (n, score) in enumerate(scores_by_hand([*texts, texts[0]])):
         if i < len(texts):
             assert got[i]["n_words"] == n
             assert got[i]["log_score"] == pytest.approx(score, abs=1e-6), texts[i]

@@ -1,14 +1,16 @@
 """Stupid-backoff language-model scores, computed as joins.
 
-The model has two n-gram tables.  Words are counted over the whole corpus; the
-most frequent ones form a vocabulary of bounded size, all others are one class
-of unknown words.  Pairs of known words are counted in a table partitioned by
-the pair.  A word scores count(pair) / count(previous word) where its pair was
-seen at least twice, and ``BACKOFF`` times its share of all words otherwise.
-
-Every document starts from the sum in which all words back off, which needs the
-vocabulary only.  Its exploded pairs are then joined to the gains of the pairs
-that were seen, and summed per document.
+The model is one table with the count of every word and every pair of words in
+the corpus, keyed and partitioned by their 64-bit hashes; the empty n-gram is
+counted once a word.  A word scores count(pair) / count(previous word), and the
+first word of a text count(word) / count(empty).  A word would back off to its
+share of all words only if its pair had never been counted.  The texts that are
+scored are the ones that were counted, so that does not happen here.
+
+The log score of a text is thus a sum of log counts.  Those of the most frequent
+n-grams are added up where the text is read; all other n-grams are exploded and
+joined to the table.  An n-gram counted once has a log count of 0 and needs no
+partner in that join.
 """
 
 from __future__ import annotations
@@ -22,137 +24,132 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidings.llm.hashing import SPACE, texts_of
+from tidings.llm.hashing import SPACE, Texts, grams, texts_of
 from tidings.llm.tables import stored
 
-#: Bits of a word's number, and so the most words the vocabulary holds.
-VOCABULARY_BITS = 18
-BACKOFF = 0.4
-MIN_PAIR_COUNT = 2
+#: So many of the most frequent n-grams are sent to every task; all others are joined.
+FREQUENT = 1 << 18
+#: The key of the empty n-gram.
+EMPTY = 0
+#: N-grams that are counted together before the shuffle, and rows that leave Python at once.
+COUNTED_TOGETHER = 1 << 21
+ROWS_AT_ONCE = 1 << 16
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """(word, n) over all texts, with the word as a 64-bit hash of its lower-case form."""
+def _words_and_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The key of each word and the text it is in, then of each pair and the number of its first word."""
+    texts = texts.lower_ascii()
+    starts, ends, text = texts.spans(SPACE)
+    words = texts.hash_spans(starts, ends)
+    pairs, at = grams(words, text, 2)
+    return words.view(np.int64), text, pairs.view(np.int64), at
+
+
+def _batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    size = len(next(iter(columns.values())))
+    for i in range(0, size, ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_arrays([pa.array(c[i : i + ROWS_AT_ONCE]) for c in columns.values()], names=list(columns))
+
+
+def ngram_counts(documents: DataFrame) -> DataFrame:
+    """(gram, n) of every word, every pair of words and the empty n-gram over all texts."""
+
+    def combined(found: list[np.ndarray], n_words: int) -> Iterator[pa.RecordBatch]:
+        keys, n = np.unique(np.concatenate(found), return_counts=True)
+        yield from _batches(gram=np.append(keys, EMPTY), n=np.append(n, n_words))
 
     def count(batches):
+        found, size, n_words = [], 0, 0
         for batch in batches:
-            found = []
             for _, texts in texts_of(batch.column(0)):
-                texts = texts.lower_ascii()
-                found.append(np.unique(texts.hash_spans(*texts.spans(SPACE)[:2]), return_counts=True))
-            if found:
-                words, place = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-                n = np.bincount(place, np.concatenate([c for _, c in found]), len(words)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
-
-    return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class Vocabulary:
-    """The frequent words, sorted by hash, with the log count of each; the last entry stands for unknown words."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, n_all: int, n_distinct: int):
-        order = np.argsort(words)
-        self.words = words[order]
-        rest = n_all - int(counts.sum())
-        self.log_counts = np.log(np.append(counts[order], max(rest, 1) / max(n_distinct - len(words), 1)))
-        self.log_all = float(np.log(max(n_all, 1)))
-
-    @classmethod
-    def of(cls, counts: DataFrame, bits: int = VOCABULARY_BITS) -> Vocabulary:
-        """All words from the lowest count at which no more than ``2**bits - 1`` words qualify."""
-        sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.col("n").desc()).collect()
-        total, least = 0, None
-        for row in sizes:
-            total += row["words"]
-            if total >= 1 << bits:
-                break
-            least = row["n"]
-        known = counts.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow()
-        return cls(known["word"].to_numpy().view(np.uint64), known["n"].to_numpy(), sum(r["n"] * r["words"] for r in sizes), sum(r["words"] for r in sizes))
-
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self.words, words)
-        known = place < len(self.words)
-        known[known] = self.words[place[known]] == words[known]
-        return np.where(known, place, len(self.words))
-
-
-def _numbered(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Slices of a text column: the first row, the number of rows, each word's number and the text it is in."""
-    for row, texts in texts_of(column):
-        texts = texts.lower_ascii()
-        starts, ends, text = texts.spans(SPACE)
-        yield row, len(texts), vocabulary.numbers(texts.hash_spans(starts, ends)), text
-
-
-def _known_pairs(number: np.ndarray, text: np.ndarray, vocabulary: Vocabulary, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of known words that follow each other in one text, and the text of each."""
-    known = number < len(vocabulary.words)
-    at = np.flatnonzero((text[1:] == text[:-1]) & known[1:] & known[:-1])
-    return (number[at] << bits) | number[at + 1], text[at]
-
-
-def _backed_off(shared: Broadcast):
-    @arrow_udf("n_words long, log_score double")
-    def score(column: pa.Array) -> pa.Array:
-        vocabulary, parts = shared.value, [(np.zeros(0, np.int64), np.zeros(0))]
-        for _, size, number, text in _numbered(column, vocabulary):
-            n_words = np.bincount(text, minlength=size)
-            sums = np.bincount(text, vocabulary.log_counts[number] - vocabulary.log_all, size)
-            parts.append((n_words, sums + np.log(BACKOFF) * np.maximum(n_words - 1, 0)))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["n_words", "log_score"])
+                words, _, pairs, _ = _words_and_pairs(texts)
+                found += [words, pairs]
+                size, n_words = size + len(words) + len(pairs), n_words + len(words)
+                if size >= COUNTED_TOGETHER:
+                    yield from combined(found, n_words)
+                    found, size, n_words = [], 0, 0
+        if size:
+            yield from combined(found, n_words)
 
-    return score
+    return documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(documents: DataFrame, shared: Broadcast, bits: int) -> DataFrame:
-    """(pair, n) over all texts, combined within each slice before the shuffle."""
+class Frequent:
+    """The log counts of the most frequent n-grams, sorted by key."""
 
-    def count(batches):
-        for batch in batches:
-            for _, _, number, text in _numbered(batch.column(0), shared.value):
-                pairs, n = np.unique(_known_pairs(number, text, shared.value, bits)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.logs = keys[order], np.log(counts[order])
 
-    return documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is here, and its log count or 0."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        here = self.keys[place] == keys
+        return here, np.where(here, self.logs[place], 0.0)
 
 
-def explode_pairs(rows: DataFrame, shared: Broadcast, bits: int) -> DataFrame:
-    """(row, pair) for every pair of known words in the rows (row, text), a slice of text at a time."""
+def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams whose log counts make up the scores: (key, text, sign), and the words of each text.
+
+    Every pair counts for a text and its first word against it.  The first word
+    of the text counts for it as well, and the empty n-gram against it.
+    """
+    words, text, pairs, at = _words_and_pairs(texts)
+    n_words = np.bincount(text, minlength=len(texts))
+    filled = np.flatnonzero(n_words)
+    sign = np.zeros(len(words), np.int8)
+    sign[at] = -1
+    sign[np.searchsorted(text, filled)] += 1
+    used = np.flatnonzero(sign)
+    keys = np.concatenate([pairs, words[used], np.full(len(filled), EMPTY)])
+    signs = np.concatenate([np.ones(len(pairs), np.int8), sign[used], np.full(len(filled), -1, np.int8)])
+    return keys, np.concatenate([text[at], text[used], filled]), signs, n_words
+
+
+def _frequent_part(shared: Broadcast):
+    @arrow_udf("n_words long, log_score double")
+    def score(column: pa.Array) -> pa.Array:
+        parts = [(np.zeros(0, np.int64), np.zeros(0))]
+        for _, texts in texts_of(column):
+            keys, text, signs, n_words = _terms(texts)
+            parts.append((n_words, np.bincount(text, signs * shared.value.find(keys)[1], len(texts))))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["n_words", "log_score"])
+
+    return score
+
+
+def explode_rare(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """(row, gram, sign) for every n-gram in the rows (row, text) that is not among the frequent ones."""
 
     def explode(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, _, number, text in _numbered(batch.column(1), shared.value):
-                pairs, of = _known_pairs(number, text, shared.value, bits)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[first + of]), pa.array(pairs)], names=["row", "pair"])
+            for first, texts in texts_of(batch.column(1)):
+                keys, text, signs, _ = _terms(texts)
+                rare = ~shared.value.find(keys)[0]
+                yield from _batches(row=ids[first + text[rare]], gram=keys[rare], sign=signs[rare])
 
-    return rows.select("row", "text").mapInArrow(explode, "row long, pair long")
+    return rows.select("row", "text").mapInArrow(explode, "row long, gram long, sign byte")
 
 
-def score_documents(documents: DataFrame, bits: int = VOCABULARY_BITS) -> DataFrame:
+def score_documents(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_words, log_score (the sum over all words) and perplexity of every distinct (doc_id, text).
 
     Words are split at white space and lower-cased (A-Z).  Null and empty texts
-    have no words, a score of 0 and no perplexity.
+    have no words, a score of 0 and no perplexity.  ``frequent`` only decides
+    which n-grams are joined, not the scores.
     """
-    spark = documents.sparkSession
-    vocabulary = Vocabulary.of(stored(word_counts(documents), "word-counts"), bits)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    counts = stored(ngram_counts(documents).where("n > 1"), "ngram-counts")
+    top = counts.orderBy(F.col("n").desc(), "gram").limit(frequent).toArrow()
+    shared = documents.sparkSession.sparkContext.broadcast(Frequent(top["gram"].to_numpy(), top["n"].to_numpy()))
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    seen = pair_counts(documents, shared, bits).where(F.col("n") >= MIN_PAIR_COUNT)
-    # At most 2**bits rows, so these small sides can be sent everywhere.
-    words = spark.createDataFrame(pa.table({"number": np.arange(len(vocabulary.log_counts)), "log_count": vocabulary.log_counts}))
-    first = F.broadcast(words.select(F.col("number").alias("a"), F.col("log_count").alias("log_a")))
-    second = F.broadcast(words.select(F.col("number").alias("b"), F.col("log_count").alias("log_b")))
-    gain = F.log("n") - F.col("log_a") - (F.col("log_b") - vocabulary.log_all + float(np.log(BACKOFF)))
-    gains = (seen.withColumn("a", F.shiftright("pair", bits)).withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << bits) - 1)))
-             .join(first, "a").join(second, "b").select("pair", gain.alias("gain")))
-
-    # The pairs are made again here: that is cheaper than to keep them.
-    summed = explode_pairs(rows, shared, bits).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("log_score"))
-    scored = rows.select("row", "doc_id", _backed_off(shared)("text").alias("s"))
+
+    # The n-grams are made again here: that is cheaper than to keep them.
+    rare = explode_rare(rows, shared).join(counts, "gram")
+    summed = rare.groupBy("row").agg(F.sum(F.col("sign") * F.log("n")).alias("log_score"))
+    scored = rows.select("row", "doc_id", _frequent_part(shared)("text").alias("s"))
     parts = scored.select("row", "doc_id", "s.n_words", "s.log_score", F.lit(1).alias("copies")).unionByName(
         summed.select("row", "log_score", F.lit(0).alias("copies")), allowMissingColumns=True)
     total = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_words", "log_score", "copies")))
