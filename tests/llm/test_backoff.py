@@ -33,5 +33,11 @@ def test_scores_equal_the_definition(spark, frequent):
             assert (got[i]["perplexity"] is None) == (n == 0)
 
 
+def test_a_pair_counted_once_has_its_own_score(spark):
+    documents = spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string")
+    for row in score_documents(documents).collect():
+        assert row["log_score"] == pytest.approx(math.log(2 / 4) + math.log(1 / 2))
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
