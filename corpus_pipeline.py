@@ -9,6 +9,7 @@ more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings.llm import decontamination, jaccard, mixing, quality, sharding
 from tidings.llm.tables import fresh_name, stored
@@ -21,11 +22,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies (5-word shingles, 80 percent alike)."""
-    name = fresh_name(docs, "kept_id")
-    classes = jaccard.link_similar(docs, shingle_words=5, min_percent=80)
-    kept = stored(classes.where("doc_id = component_id").select("doc_id").distinct().withColumnRenamed("doc_id", name), "kept-documents")
-    return docs.join(kept, docs["doc_id"] == kept[name], "left_semi")
+    """Keep one row of each group of near copies (5-word shingles, 80 percent alike): the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so a doc_id may be null or
+    repeated.  A row without one is kept only if its whole group has none.
+    """
+    row = fresh_name(docs, "row_number")
+    # Stored, every row keeps its number however often the table is read.
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    classes = jaccard.link_similar(docs.select(F.col(row).alias("doc_id"), "text"), shingle_words=5, min_percent=80)
+    ids = docs.select(F.col(row).alias("number"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number"))["number"]
+    kept = classes.join(ids, classes["doc_id"] == ids["number"]).groupBy("component_id").agg(first.alias(row)).select(row)
+    return docs.join(stored(kept, "kept-documents"), row, "left_semi").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
