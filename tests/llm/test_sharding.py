@@ -1,8 +1,9 @@
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from tidings.llm.sharding import assign_shards, number_slots, text_size
+from tidings.llm.sharding import assign_shards, number_slots, pack, text_size
 from tests.llm.samples import ODD_TEXTS, prose
 
 
@@ -26,6 +27,14 @@ def test_shards_are_even_and_hold_groups_together(spark, documents):
     assert rows[0]["unit"] == "kept"
 
 
+def test_words_and_rows_are_even_too():
+    demand = np.random.default_rng(1).uniform(0.5, 1.5, (2000, 3))
+    demand *= 8 / demand.sum(axis=0)
+    shards = pack(demand, 8)
+    load = np.stack([np.bincount(shards, column, 8) for column in demand.T])
+    assert abs(load - 1).max() < 0.01
+
+
 def test_slots_have_no_gaps(spark, documents, monkeypatch):
     monkeypatch.setattr("tidings.llm.sharding.NUMBERED_TOGETHER", 100)
     slots = defaultdict(list)

@@ -21,6 +21,8 @@ N_SHARDS = 16
 BLOCKS_PER_SHARD = 256
 #: A group with at least this share of a shard's bytes, words or rows is placed by itself.
 HEAVY_SHARE = 1 / 64
+#: How much an even share of bytes, words and rows matters.
+WEIGHTS = np.array([8.0, 1.0, 1.0])
 #: Rows of a shard that are numbered together.
 NUMBERED_TOGETHER = 1 << 16
 
@@ -33,17 +35,14 @@ def text_size(text: Column | str) -> Column:
 def pack(demand: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each row of ``demand``, whose columns are shares of one shard's bytes, words and rows.
 
-    The largest go first; ties go to the lower shard.  Where a group has many
-    short texts, the three cannot all be even, and bytes come first: the last
-    half of the bytes is placed by the remaining bytes alone.
+    The largest go first; ties go to the lower shard.  All three count to the
+    end.  Where a group has many short texts they cannot all be even, so bytes
+    weigh more.
     """
     left = np.ones((n_shards, demand.shape[1]))
     shards = np.zeros(len(demand), np.int32)
-    order = np.argsort(-demand.max(axis=1, initial=0), kind="stable")
-    late = np.cumsum(demand[order, 0]) > n_shards / 2
-    for i, bytes_only in zip(order, late, strict=True):
-        wanted = demand[i] * (1, 0, 0) if bytes_only else demand[i]
-        shards[i] = best = int(np.argmax(left @ wanted))
+    for i in np.argsort(-demand.max(axis=1, initial=0), kind="stable"):
+        shards[i] = best = int(np.argmax(left @ (demand[i] * WEIGHTS)))
         left[best] -= demand[i]
     return shards
 
