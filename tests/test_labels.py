@@ -49,8 +49,23 @@ def test_stream_ranking_limit_bites(spark, tmp_path):
     payload = "".join(f"L{i:02d}\n" * ((i % 5) + 1) for i in range(14))
     _messages(spark, [(1, "a", payload)]).write.parquet(os.path.join(folder, "b1"))
     sl.run_to_end(sl.start_label_counts(sl.label_folder_stream(spark, f"{folder}/*"), paths, available_now=True))
-    ranking = [(r["label"], r["n"]) for r in sl.read_latest(spark, paths.ranking).orderBy("rank").collect()]
+    ranking = [(r["label"], r["n"]) for r in sl.read_published(spark, paths.ranking, sl.RANK_SCHEMA).orderBy("rank").collect()]
     expected = sorted(((f"L{i:02d}", (i % 5) + 1) for i in range(14)), key=lambda t: (-t[1], t[0]))[:10]
     assert ranking == expected
-    snapshot = sl.read_latest(spark, paths.snapshot).first()
+    snapshot = sl.read_published(spark, paths.snapshot, sl.SNAPSHOT_SCHEMA).first()
     assert list(zip(snapshot["labels"], snapshot["counts"])) == expected
+
+
+def test_every_author_has_one_vote(spark):
+    # Made-up posts: author 1 posts three times, author 2 once; the last row is delivered again.
+    rows = [("t", "a", 1, "Positive"), ("t", "b", 1, "Positive"), ("t", "c", 1, "Positive"), ("t", "d", 2, "Negative")]
+    schema = "topic string, post string, user_id long, label string"
+
+    def shares(rows):
+        return {r["sentiment"]: tuple(r)[2:] for r in lb.author_shares(spark.createDataFrame(rows, schema)).collect()}
+
+    assert shares(rows) == {"Positive": (3, 1, 0.75, 0.5), "Negative": (1, 1, 0.25, 0.5)}
+    assert shares(rows + [rows[-1], rows[0]]) == shares(rows)
+    # posts without an author stand for themselves; an author's vote is divided among their posts
+    mixed = [("t", "a", None, "Positive"), ("t", "b", None, "Neutral"), ("t", "c", 7, "Neutral"), ("t", "d", 7, "Positive")]
+    assert shares(mixed) == {"Positive": (2, 2, 0.5, 0.5), "Neutral": (2, 2, 0.5, 0.5)}

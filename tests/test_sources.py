@@ -9,7 +9,7 @@ from tidings.functions.text import fold_case, tokenize
 from tidings.operators.posts import parse_lines
 from tidings.sources.tables import FEED_LINES_SCHEMA, LABEL_LINES_SCHEMA, read_table, stream_table
 from tidings.streaming import live
-from tidings.streaming.sinks import read_latest
+from tidings.streaming.sinks import read_published
 
 
 @pytest.mark.parametrize("parts", [None, 1, 3])
@@ -47,7 +47,7 @@ def test_a_replayed_batch_is_counted_once(spark, sf001, tmp_path):
     live.run_to_end(live.start_rank(spark, paths, available_now=True))  # nothing archived yet
     seen = []
     for _ in range(2):  # the same epoch again, as after a restart, with the ranking read in between
-        live._classify_batch(paths, model, "en")(lines, 0)
+        live.classify_batch(paths, model)(lines, 0)
         live.run_to_end(live.start_rank(spark, paths, available_now=True))
-        seen.append(sorted(map(tuple, read_latest(spark, paths.ranking, live.RANK_SCHEMA).select("label", "n").collect())))
+        seen.append(sorted(map(tuple, read_published(spark, paths.ranking, live.RANK_SCHEMA).select("label", "n").collect())))
     assert seen[0] == seen[1] and seen[0]

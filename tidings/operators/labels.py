@@ -56,3 +56,27 @@ def ranked_series(top: DataFrame, label: str = "label", order: tuple[str, ...] =
         F.coalesce(F.transform("s", lambda e: e["_label"]), F.array().cast("array<string>")).alias("labels"),
         F.coalesce(F.transform("s", lambda e: e["_n"]), F.array().cast("array<bigint>")).alias("counts"),
     )
+
+
+def author_shares(posts: DataFrame, labels: tuple[str, ...] = ("Positive", "Negative", "Neutral")) -> DataFrame:
+    """topic, sentiment, posts, authors, post_share, author_share: opinion with one vote per author and topic.
+
+    ``posts`` has topic, post, user_id and label.  Rows of one topic with the
+    same text in ``post`` are one post, delivered again.  A vote is divided
+    evenly among its author's posts in the topic; a post without user_id is an
+    author of its own.
+    """
+    once = (posts.groupBy("topic", "post")
+            .agg(F.first("user_id").cast("string").alias("user"), F.first("label").alias("label")))
+    # one row per author however much they post, counted before the shuffle
+    authors = once.groupBy("topic", F.coalesce("user", "post").alias("author")).agg(
+        F.count("*").alias("all"),
+        F.array(*[F.struct(F.lit(v).alias("sentiment"), F.count_if(F.col("label") == v).alias("n")) for v in labels]).alias("per_label"))
+    votes = authors.select("topic", "all", F.posexplode(F.filter("per_label", lambda v: v["n"] > 0)).alias("place", "vote"))
+    counts = votes.groupBy("topic", "vote.sentiment").agg(
+        F.sum("vote.n").alias("posts"), F.count("*").alias("authors"),
+        F.sum(F.col("vote.n") / F.col("all")).alias("votes"), F.count_if(F.col("place") == 0).alias("voters"))
+    topic = Window.partitionBy("topic")
+    return counts.select("topic", "sentiment", "posts", "authors",
+                         (F.col("posts") / F.sum("posts").over(topic)).alias("post_share"),
+                         (F.col("votes") / F.sum("voters").over(topic)).alias("author_share"))

@@ -185,22 +185,22 @@ def line_outcomes(lines: DataFrame, lang: str = "en") -> DataFrame:
     return parsed.withColumn("outcome", outcome)
 
 
-def kept_posts(lines: DataFrame, lang: str = "en") -> DataFrame:
+def kept_posts(lines: DataFrame, lang: str = "en", keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that become live posts: usable, in ``lang`` and matching their track.
 
-    Columns: line_id, post_id, topic (the track value), received_at, text
-    (resolved, uncleaned).
+    Columns: line_id, post_id, topic (the track value), received_at,
+    created_at, user_id, text (resolved, uncleaned) and those in ``keep``.
     """
-    return kept_from_parsed(parse_lines(lines), lang)
+    return kept_from_parsed(parse_lines(lines), lang, keep)
 
 
-def kept_from_parsed(parsed: DataFrame, lang: str = "en") -> DataFrame:
+def kept_from_parsed(parsed: DataFrame, lang: str = "en", keep: tuple[str, ...] = ()) -> DataFrame:
     """:func:`kept_posts` over the output of :func:`parse_lines`."""
     kept = (parsed.filter(F.col("parse_outcome").isNull())
             .filter(F.col("lang") == F.lit(lang))
             .filter(matches_track(F.col("resolved_text"), F.col("track"))))
-    return kept.select("line_id", "post_id", F.col("track").alias("topic"), "received_at",
-                       F.col("resolved_text").alias("text"))
+    return kept.select("line_id", "post_id", F.col("track").alias("topic"), "received_at", "created_at", "user_id",
+                       F.col("resolved_text").alias("text"), *keep)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

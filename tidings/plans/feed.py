@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidings.config import spread
 from tidings.functions import text as tx
+from tidings.operators import labels as lb
 from tidings.operators import posts as po
 from tidings.operators import sentiment as se
 from tidings.sources.tables import read_table
@@ -135,6 +136,14 @@ def topic_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     return po.top_hashtags(scored, k)
 
 
+def sentiment_by_author(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each topic's opinion by posts and by authors, so that busy accounts can be told from broad agreement."""
+    kept = po.kept_posts(feed_lines(spark, base_dir), keep=("payload",))
+    posts = kept.select("line_id", "topic", "user_id", F.sha2("payload", 256).alias("post"),
+                        tx.clean_post(F.col("text")).alias("clean"))
+    return lb.author_shares(se.score_naive_bayes(posts, kept_lines_model(spark, base_dir), keep=("topic", "user_id", "post")))
+
+
 def post_polarity(spark: SparkSession, base_dir: str, positive_above: float = 0.0,
                   negative_below: float = 0.0) -> DataFrame:
     """line_id, topic, polarity, sentiment of kept live posts by lexicon polarity."""
