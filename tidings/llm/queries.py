@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import backoff, chat, decontamination, html, jaccard, mixing, quality, repeats, secrets, sharding
+from tidings.llm import backoff, chat, decontamination, html, jaccard, manifest, mixing, quality, repeats, secrets, sharding
 from tidings.sources.tables import read_table
 
 
@@ -72,3 +74,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model of the whole corpus."""
     return backoff.score_documents(read_table(spark, folder, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the dataset's Merkle tree, tried on a copy in which every fifth text lost its capitals."""
+    documents = read_table(spark, folder, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    text = F.when(changed, lower).otherwise(F.col("text"))
+    rows = manifest.build_manifest(documents, manifest.leaf_digest("doc_id", "source", "lang", "n_chars", text))
+    beside = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    proved = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+                         manifest.fold("claim", "proof").alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
