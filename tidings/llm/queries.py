@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import backoff, chat, decontamination, html, jaccard, manifest, mixing, quality, repeats, secrets, sharding
+from tidings.llm import backoff, chat, decontamination, embeddings, html, jaccard, manifest, mixing, quality, repeats, secrets, sharding
 from tidings.sources.tables import read_table
 
 
@@ -87,3 +87,8 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     proved = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
                          manifest.fold("claim", "proof").alias("folded_root"))
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with their near copies, as connected components."""
+    return embeddings.link_vectors(read_table(spark, folder, "embeddings"))
