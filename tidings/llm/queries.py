@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import backoff, chat, decontamination, embeddings, html, jaccard, manifest, mixing, quality, repeats, secrets, sharding
+from tidings.llm import backoff, chat, decontamination, embeddings, html, jaccard, manifest, mixing, quality, repair, repeats, secrets, sharding
 from tidings.sources.tables import read_table
 
 
@@ -92,3 +92,21 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with their near copies, as connected components."""
     return embeddings.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Damage conversations in known ways, repair them, and report on each."""
+    turns = read_table(spark, folder, "conversations")
+    role, text = (F.coalesce(c, F.lit(" ")) for c in ("role", "text"))
+    key = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit(" ")) for c in ("conv_id", "turn")])
+    damage = F.crc32(key) % 20
+    damaged = turns.where(damage != 0).select(
+        "conv_id", "turn", F.when(damage == 4, "user").otherwise(role).alias("role"),
+        F.when(damage == 1, "").when(damage == 2, F.regexp_replace(text, "[.!?]", "")).otherwise(text).alias("text"),
+        F.explode(F.when(damage == 3, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))).alias("copy"))
+    reports = repair.repair_conversations(damaged).where("report IS NOT NULL").select(F.col("conv_id").alias("repaired"), "report")
+    every = turns.select("conv_id").distinct()
+    joined = every.join(reports, every["conv_id"].eqNullSafe(reports["repaired"]), "left")
+    counts = [F.coalesce(f"report.{c}", F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select("conv_id", *counts, F.coalesce("report.audit", F.lit("")).alias("audit"),
+                         F.coalesce("report.sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
