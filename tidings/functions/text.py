@@ -26,7 +26,8 @@ from tidings.functions.wordlists import (
 
 WS = r"\s\x{1c}-\x{1f}"
 NON_WS = rf"(?U)[^{WS}]"
-WORD_CHARS = r"\p{L}\p{N}_"
+# Letters, decimal digits and the underscore; numerals such as ² and ½ are no digits.
+WORD_CHARS = r"\p{L}\p{Nd}_"
 
 # Code-point ranges deleted as emoji (bounds inclusive).
 EMOJI_RANGES = [

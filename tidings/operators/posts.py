@@ -155,7 +155,7 @@ def track_alternatives(track: Column) -> Column:
 def matches_track(text: Column, track: Column) -> Column:
     """True when some alternative of ``track`` has all its words in ``text``.
 
-    Words of the text are maximal runs of letters, numbers and underscores,
+    Words of the text are maximal runs of letters, digits and underscores,
     compared without regard to case, so ``#Zorvex`` and ``ZORVEX!`` contain
     ``zorvex`` while ``zorvexes`` does not.
     """
@@ -217,7 +217,7 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
 def hashtags(text: Column) -> Column:
     """The distinct hashtags of a text, lower-cased and without their #; masked links and mentions are none."""
     masked = mask_mentions(mask_urls(fold_case(text)))
-    tags = F.regexp_extract_all(masked, F.lit(r"#([\p{L}\p{Nd}_]+)"), 1)
+    tags = F.regexp_extract_all(masked, F.lit(rf"#([{WORD_CHARS}]+)"), 1)
     return F.array_distinct(F.filter(tags, lambda t: ~t.isin(*PLACEHOLDERS)))
 
 
