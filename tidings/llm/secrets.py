@@ -8,9 +8,12 @@ from SQL functions; the model is a small table of scores per character pair.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.tables import uniform
+
 #: Kind, pattern, the group whose length counts, and the least length.
 RULES = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -58,18 +61,23 @@ def base_spans(text: Column) -> Column:
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair from labelled rows (value, secret).
 
-    Both models are first-order with add-one smoothing.  Characters outside the
+    Both models are first-order.  What a model has not seen after a character is
+    as likely as it is anywhere in its samples, so a narrow choice of identifiers
+    still tells that capitals and digits are rare in them.  Characters outside the
     alphabet are passed over; without samples every ratio is 0.
     """
-    letters = len(ALPHABET)
-    pairs = samples.where(F.length("value") > 1).select("secret", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
+    letters = F.split("value", "")
+    pairs = samples.where(F.length("value") > 1).select("secret", F.explode(F.zip_with(
+        letters, F.slice(letters, F.lit(2), F.length("value")), lambda a, b: F.concat(a, b))).alias("pair"))
     counts = pairs.groupBy("secret", "pair").count().where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).collect()
-    table = {True: [[1] * letters for _ in ALPHABET], False: [[1] * letters for _ in ALPHABET]}
+    seen = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for row in counts:
-        table[row["secret"]][ALPHABET.index(row["pair"][0])][ALPHABET.index(row["pair"][1])] += row["count"]
-    from math import log
-    return [log(r / sum(random) * sum(plain) / p) for random, plain in zip(table[True], table[False], strict=True) for r, p in zip(random, plain, strict=True)]
+        seen[int(row["secret"]), ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] = row["count"]
+    anywhere = seen.sum(axis=1, keepdims=True) + 1
+    anywhere /= anywhere.sum(axis=2, keepdims=True)
+    # as many seen pairs as there are characters weigh as much as the frequencies alone
+    likely = (seen + len(ALPHABET) * anywhere) / (seen.sum(axis=2, keepdims=True) + len(ALPHABET))
+    return np.log(likely[1] / likely[0]).ravel().tolist()
 
 
 def labelled_samples(documents: DataFrame, n_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -78,8 +86,8 @@ def labelled_samples(documents: DataFrame, n_documents: int = TRAINING_DOCUMENTS
     What the fixed rules find are the random strings; identifiers of documents
     without any finding are the ordinary ones.
     """
-    share = min(1.0, n_documents / max(documents.count(), 1))
-    picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select(F.coalesce("text", F.lit("")).alias("text"))
+    share = n_documents / max(documents.count(), 1)
+    picked = documents.where(uniform("doc_id") < share).select(F.coalesce("text", F.lit("")).alias("text"))
     found = picked.withColumn("spans", base_spans(F.col("text")))
     secret = found.select(F.explode("spans.value").alias("value"), F.lit(True).alias("secret"))
     plain = found.where(F.size("spans") == 0).select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("value"), F.lit(False).alias("secret"))
@@ -87,11 +95,16 @@ def labelled_samples(documents: DataFrame, n_documents: int = TRAINING_DOCUMENTS
 
 
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
-    """How much likelier ``value`` is as a random string than as an identifier, in nats."""
+    """How much likelier ``value`` is as a random string than as an identifier, in nats; one pass over it."""
     table = F.array(*map(F.lit, ratios))
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, i: total + F.element_at(
-        table, (place(i) - 1) * len(ALPHABET) + place(i + 1)))
+
+    def step(state: Column, letter: Column) -> Column:
+        place = F.instr(F.lit(ALPHABET), letter)
+        ratio = F.when(state["last"] > 0, F.element_at(table, (state["last"] - 1) * len(ALPHABET) + place)).otherwise(0.0)
+        return F.struct(place.alias("last"), (state["total"] + ratio).alias("total"))
+
+    start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.split(value, ""), start, step, lambda state: state["total"])
 
 
 def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -99,7 +112,7 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
 
     Spans are structs of start, end (exclusive, in code points), kind and value.
     The model reports strings that no rule has found any part of.  A null text
-    counts as empty and has no spans.
+    counts as empty and has no spans.  Repeated rows each have a row of their own.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select("doc_id", base_spans(F.col("text")).alias("base"), matches(F.col("text"), len(RULES), "random", CANDIDATE).alias("candidates"))
