@@ -1,6 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
+from tidings.llm import repeats
 from tidings.llm.repeats import match_lengths, remove_repeats
 from tests.llm.samples import ODD_TEXTS, prose
 
@@ -41,3 +45,15 @@ def test_removed_bytes_equal_the_definition(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_single_anchors_are_dropped_across_batches():
+    rng = np.random.default_rng(0)
+    rows = sorted((int(a), int(r), int(f)) for a, r, f in rng.integers(0, [30, 3, 3], (60, 3)))
+    counts = Counter(a for a, _, _ in rows)
+    expected = sorted({r for r in rows if counts[r[0]] > 1})
+    for size in (1, 2, 7, 60):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i:i + size])], names=["anchor", "row", "first"])
+                   for i in range(0, 60, size)]
+        got = [tuple(r.values()) for batch in repeats._repeated(iter(batches)) for r in batch.to_pylist()]
+        assert sorted(got) == expected and len(counts) > len({a for a, _, _ in expected})

@@ -11,6 +11,8 @@ the pieces then gives the longest match of every position with any other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -71,6 +73,26 @@ def anchors_of(text: Column | str, length: int, anchor: int) -> Column:
     return anchors(text)
 
 
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by anchor, row and first, those whose anchor occurs again; equal rows once."""
+    held, last = None, None  # a row that may prove to be alone, and the row before the batch
+    for batch in batches:
+        if not len(batch):
+            continue
+        anchor, row, first = (batch[name].to_numpy() for name in ("anchor", "row", "first"))
+        before = [np.append(value[0] if last is None else last[i], value[:-1]) for i, value in enumerate((anchor, row, first))]
+        again = anchor == before[0]
+        again[0] &= last is not None
+        equal = again & (row == before[1]) & (first == before[2])
+        if held is not None and again[0]:
+            yield held
+        alone = not again[-1]
+        held = batch.slice(len(batch) - 1) if alone else None
+        followed = np.append(again[1:], False)
+        yield batch.filter(pa.array((again | followed) & ~equal))
+        last = anchor[-1], row[-1], first[-1]
+
+
 def _sorted(key: np.ndarray, place_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys and the sorted keys; with the place in the low bits, where there is room, one plain sort does."""
     if int(key.max()).bit_length() + place_bits > 63:
@@ -195,9 +217,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
     Null counts as empty.
     """
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-    units = stored(rows.select("row", F.inline(anchors_of("text", length, anchor))), "anchors")
-    again = units.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = units.distinct().join(again, "anchor").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("units"))
+    units = rows.select("row", F.inline(anchors_of("text", length, anchor))).repartition("anchor")
+    # Most anchors occur once; they are dropped on the way, before anything is written.
+    units = stored(units.sortWithinPartitions("anchor", "row", "first").mapInArrow(_repeated, units.schema), "anchors")
+    wanted = units.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("units"))
     pieces = stored(rows.join(wanted, "row").select("row", F.inline(_cut("text", "units", length))), "pieces")
 
     different = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"))

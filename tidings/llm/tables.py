@@ -11,15 +11,25 @@ from tidings.config import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Spark's setting to delete the shuffle files of a query when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 
     The written table ends the lineage, so a lost executor costs a re-read and
     not a recomputation, and Spark knows its real size when it picks a join.
+    What was shuffled to make the table is deleted as soon as it is written.
     """
-    path = work_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = work_dir(spark, job), spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
