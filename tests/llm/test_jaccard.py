@@ -2,10 +2,11 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tidings.llm.components import connected_components
-from tidings.llm.jaccard import link_similar
+from tidings.llm.jaccard import Plan, link_similar, signatures
 from tests.llm.samples import ODD_TEXTS, words
 
 
@@ -71,3 +72,22 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_just_link_share_a_signature(percent):
+    rng, plan = np.random.default_rng(percent), Plan(percent)
+    assert plan.least.max() > 1  # small parts of large sets are left out
+    for low, high in ((5, 40), (200, 700), (700, 3000)):
+        for _ in range(60):
+            larger = int(rng.integers(low, high))
+            keys = rng.integers(1, 1 << 63, 2 * larger, dtype=np.uint64)
+            # any split of the allowed differences between the two sets
+            only_larger = int(rng.integers(0, larger * (100 - percent) // 100 + 1))
+            common = larger - only_larger
+            only_smaller = max(0, min(only_larger, common * 100 // percent - larger))
+            a, b = keys[:larger], np.append(keys[:common], keys[larger:larger + only_smaller])
+            assert 100 * common >= percent * (larger + only_smaller)
+            owner = np.repeat([0, 1], [len(a), len(b)])
+            values, counts = signatures(np.append(a, b), owner, np.array([len(a), len(b)]), plan)
+            assert len(a) == len(b) == common or set(values[:counts[0]]) & set(values[counts[0]:])

@@ -6,6 +6,11 @@ differences, some group has at most one differing element, hence a part in which
 both sets agree: enumerating the subsets of one part of every group gives
 signatures of which linked sets share at least one.
 
+Parts of one or two elements are shared by every set that holds a common phrase.
+Large sets agree in many parts, so their small parts make no signatures.  The
+hash that cuts the domain knows nothing of the sets; two sets that just link then
+miss each other with a probability near exp(-``SURE_PARTS``), about 2e-9.
+
 A signature may be shared by thousands of sets, so pairs are not enumerated.  The
 least set with a signature leads the others that have it, and all sets with the
 same leader form one candidate group.  Groups are compared twice, in blocks of
@@ -18,6 +23,7 @@ their pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -42,6 +48,9 @@ BLOCK_SETS = 1024
 BLOCK_ITEMS = 1 << 18
 #: Columns of the membership matrix that are held at a time.
 MATRIX_COLUMNS = 4096
+#: Parts with few elements are left out where two sets still agree in so many others, on average.
+SURE_PARTS = 20
+MOST_LEAST = 6
 #: Signatures that are packed into one set of rows for the shuffle.
 PACK_SIGNATURES = 1 << 20
 #: Bits of a set's key that hold its size, so that keys sort by size first.
@@ -60,6 +69,21 @@ class Plan:
         self.ends = np.array(ends)
         # J >= t means: differing elements <= (1 - t) / (1 + t) * sum of sizes.
         self.differences = 2 * self.ends * (100 - min_percent) // (100 + min_percent)
+        # The fewest elements of a part that makes a signature, as many as leave enough parts to rely on.
+        self.least = np.ones(len(self.ends), np.int64)
+        for band in range(1, len(self.ends)):
+            while self.least[band] < MOST_LEAST and self._agreeing(band, int(self.least[band]) + 1) >= SURE_PARTS:
+                self.least[band] += 1
+
+    def _agreeing(self, band: int, least: int) -> float:
+        """How many parts with ``least`` elements two barely similar sets of a band agree in, on average."""
+        parts = PARTS * (self.differences[band] // 2 + 2)
+        found = []
+        for size, common in ((self.ends[band - 1], self.percent / 100), (self.ends[band], 2 * self.percent / (100 + self.percent))):
+            differ, mean = 2 * size * (100 - self.percent) / (100 + self.percent), size * common / parts
+            fewer = sum(math.exp(-mean) * mean ** k / math.factorial(k) for k in range(least))
+            found.append(parts * math.exp(-differ / parts) * (1 - fewer))
+        return min(found)
 
     def bands(self, size: np.ndarray) -> np.ndarray:
         """For each set the band of its size, and that of the largest set it may link with."""
@@ -105,14 +129,16 @@ def signatures(keys: np.ndarray, owner: np.ndarray, size: np.ndarray, plan: Plan
         place = first[of] + place.astype(np.int64)
         sums = np.zeros(first[-1], np.uint64)
         np.add.at(sums, place, mix(element ^ U64(0xA5A5A5A5A5A5A5A5)))
-        filled = np.bincount(place, minlength=first[-1]).reshape(-1, PARTS) > 0
+        n_elements = np.bincount(place, minlength=first[-1]).reshape(-1, PARTS)
+        filled = n_elements > 0
         sums = sums.reshape(-1, PARTS)
         group_of = np.repeat(np.arange(len(size)), n_groups)
         number = (np.arange(len(sums)) - first[group_of] // PARTS).astype(np.uint64)
         salt = mix((band[group_of].astype(np.uint64) << U64(32)) + number)
         made = np.stack([mix(sums[:, k] + salt + U64(k)) for k in range(PARTS)], 1)
         gaps = np.bincount(group_of[~filled.all(1)], minlength=len(size))
-        keep = filled | (gaps > 1)[group_of][:, None]
+        least = np.where(chosen, plan.least[band], 1)[group_of][:, None]
+        keep = np.where(least > 1, n_elements >= least, filled | (gaps > 1)[group_of][:, None])
         out.append((made[keep], np.repeat(group_of, PARTS).reshape(-1, PARTS)[keep]))
         counts[row] = np.bincount(out[row][1], minlength=len(size))
     values, texts = (np.concatenate([out[0][i], out[1][i]]) for i in (0, 1))

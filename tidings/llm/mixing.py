@@ -84,22 +84,18 @@ def _round(units: Column, seed: int) -> Column:
     return F.aggregate(units, start, step)
 
 
-def _numbered(rows: DataFrame, column: str, size: str, text_hash: str) -> DataFrame:
-    """Tell rows of one doc_id apart by a number that follows from their content."""
-    order = Window.partitionBy("doc_id").orderBy(F.col("source").asc_nulls_last(), size, text_hash)
-    return rows.withColumn(column, F.row_number().over(order))
-
-
-def choose_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: doc_id, n, size, source, source_size, target, copies.
+def choose_copies(documents: DataFrame, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """How often the mix takes each document: doc_id, n, size, source, source_size, target, copies, and ``keep``.
 
     ``n`` numbers the rows that share a doc_id.  ``size`` is in words; null and
     empty texts have none and are never taken.  A null source is a source of its
     own.  The outcome depends on the rows and ``seed`` alone.
     """
-    sizes = stored(documents.select("doc_id", "source", n_words("text").alias("size"), F.xxhash64("text").alias("text_hash")), "mix-sizes")
+    sizes = stored(documents.select("doc_id", "source", n_words("text").alias("size"), F.xxhash64("text").alias("text_hash"), *keep), "mix-sizes")
     sources = stored(source_targets(sizes), "mix-sources")
-    rows = _numbered(sizes, "n", "size", "text_hash").drop("text_hash")
+    # Rows of one doc_id are told apart by a number that follows from their content.
+    order = Window.partitionBy("doc_id").orderBy(F.col("source").asc_nulls_last(), "size", "text_hash")
+    rows = sizes.withColumn("n", F.row_number().over(order)).drop("text_hash")
     same_source = rows["source"].eqNullSafe(sources["source"])
     share = F.col("target") / F.col("source_size")
     rows = rows.join(sources, same_source).drop(sources["source"]).withColumn("share", F.when(F.col("size") > 0, share).otherwise(0.0))
@@ -127,16 +123,14 @@ def choose_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
     in_mix = rows["doc_id"].cast("long").eqNullSafe(picked["id"]) & (rows["n"] == picked["picked_n"])
     copies = F.floor("share") + F.when(F.col("picked_n").isNotNull(), 1).otherwise(0)
     return rows.join(picked, in_mix, "left").select(
-        "doc_id", "n", "size", "source", "source_size", "target", copies.cast("int").alias("copies"))
+        "doc_id", "n", "size", "source", "source_size", "target", copies.cast("int").alias("copies"), *keep)
 
 
 def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: each row of ``documents`` as often as chosen, with the columns it came with."""
-    names = ("row_of_id", "size", "text_hash", "copies", "chosen_id", "chosen_row")
-    n, size, text_hash, copies, id_, row = (fresh_name(documents, name) for name in names)
-    chosen = choose_copies(documents, seed).where("copies > 0").select(
-        F.col("doc_id").alias(id_), F.col("n").alias(row), F.col("copies").alias(copies))
-    rows = _numbered(documents.withColumn(size, n_words("text")).withColumn(text_hash, F.xxhash64("text")), n, size, text_hash)
-    rows = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col(id_)) & (F.col(n) == F.col(row)))
+    row, copies = (fresh_name(documents, name) for name in ("mix_row", "mix_copies"))
+    # Stored, every row keeps its number, by which the choice among narrow rows finds its text again.
+    documents = stored(documents.withColumn(row, F.monotonically_increasing_id()), "documents-to-mix")
+    chosen = choose_copies(documents, seed, (row,)).where("copies > 0").select(row, F.col("copies").alias(copies))
     repeated = F.explode(F.array_repeat(F.lit(1), F.col(copies)))
-    return rows.withColumn(copies, repeated).select(*(F.col(f"`{name}`") for name in documents.columns))
+    return documents.join(chosen, row).withColumn(copies, repeated).drop(row, copies)
