@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import decontamination, jaccard, mixing, quality, sharding
-from tidings.llm.tables import fresh_name, stored
+from tidings.llm.tables import fresh_name, settled, stored
 from tidings.sources.tables import read_table
 
 
@@ -30,11 +30,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     row = fresh_name(docs, "row_number")
     # Stored, every row keeps its number however often the table is read.
     docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    classes = jaccard.link_similar(docs.select(F.col(row).alias("doc_id"), "text"), shingle_words=5, min_percent=80)
-    ids = docs.select(F.col(row).alias("number"), F.col("doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number"))["number"]
-    kept = classes.join(ids, classes["doc_id"] == ids["number"]).groupBy("component_id").agg(first.alias(row)).select(row)
-    return docs.join(stored(kept, "kept-documents"), row, "left_semi").drop(row)
+
+    def kept() -> DataFrame:
+        classes = jaccard.link_similar(docs.select(F.col(row).alias("doc_id"), "text"), shingle_words=5, min_percent=80)
+        ids = docs.select(F.col(row).alias("number"), F.col("doc_id").alias("id"))
+        return classes.join(ids, classes["doc_id"] == ids["number"]).groupBy("component_id").agg(first.alias(row)).select(row)
+
+    return docs.join(settled(spark, kept, "kept-documents"), row, "left_semi").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

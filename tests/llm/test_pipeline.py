@@ -1,5 +1,9 @@
+import os
+
 import corpus_pipeline
 from tests.llm.samples import prose
+from tidings.llm.tables import settled, stored
+from tidings.sources.tables import read_table
 
 
 def test_near_copies_are_told_apart_without_usable_ids(spark):
@@ -10,3 +14,27 @@ def test_near_copies_are_told_apart_without_usable_ids(spark):
     kept = corpus_pipeline.drop_near_copies(spark, documents, "")
     assert kept.columns == documents.columns
     assert sorted(r["source"] for r in kept.collect()) == ["a", "b", "c", "d", "g"]
+
+
+def test_tables_on_the_way_are_deleted(spark):
+    made = []
+
+    def make():
+        inner = settled(spark, lambda: stored(spark.range(5), "first").selectExpr("id + 1 AS id"), "second")
+        made.extend([inner, stored(inner.selectExpr("id * 2 AS id"), "third")])
+        return made[1].where("id > 2")
+
+    kept = settled(spark, make, "fourth")
+    assert sorted(r[0] for r in kept.collect()) == [4, 6, 8, 10]
+    for table in made:
+        path = table.inputFiles()[0].removeprefix("file://") if table.inputFiles() else ""
+        assert not os.path.exists(path)
+
+
+def test_all_stages_in_order(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    documents = {r["doc_id"]: r for r in read_table(spark, folder, "documents").collect()}
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert 0 < len({r["doc_id"] for r in rows}) < len(documents)
+    for r in rows:
+        assert r["text"] == documents[r["doc_id"]]["text"] and 0 <= r["shard"] < 16

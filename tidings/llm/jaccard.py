@@ -34,7 +34,7 @@ from pyspark.sql.functions import arrow_udf
 
 from tidings.llm.components import connected_components
 from tidings.llm.hashing import SPACE, U64, Texts, grams, mix, texts_of
-from tidings.llm.tables import stored
+from tidings.llm.tables import settled, stored
 
 #: Words in a shingle and the similarity, in percent, from which two sets link.
 SHINGLE_WORDS = 3
@@ -384,7 +384,9 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     one_each = stored(one_each, "candidate-sketches")
     # A set's key starts with its size, which bounds the words of its sketch.
     sketch_words = PARITY_WORDS + F.shiftright("x", 63 - SIZE_BITS) / 32
-    alike = connected_components(_links_within(_deal(groups, sketch_words).join(one_each.drop("doc_id"), "x"), _may_link, min_percent))
+    spark = documents.sparkSession
+    alike = settled(spark, lambda: connected_components(
+        _links_within(_deal(groups, sketch_words).join(one_each.drop("doc_id"), "x"), _may_link, min_percent)), "alike-sets")
 
     wanted = alike.join(one_each.select("x", "doc_id", "n_shingles"), alike["node"] == F.col("x")).select(F.col("component").alias("g"), "x", "doc_id", "n_shingles")
     # Stored, its size is known before the join, and texts need no shuffle where it is small.
@@ -392,7 +394,8 @@ def link_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     sets = texts.join(wanted, "doc_id").select("g", "x", "n_shingles", shingle_set("text", shingle_words).alias("s"))
     # Another row with the same doc_id may hold another text.
     sets = sets.where("x = s.set_key").select("g", "x", "n_shingles", F.col("s.elements").alias("items"))
-    components = connected_components(_links_within(_deal(stored(sets, "candidate-sets"), F.size("items")), _do_link, min_percent))
+    components = settled(spark, lambda: connected_components(
+        _links_within(_deal(stored(sets, "candidate-sets"), F.size("items")), _do_link, min_percent)), "linked-sets")
 
     rows = rows.select("doc_id", "n_shingles", "set_key")
     rows = rows.join(components, rows["set_key"] == components["node"], "left").withColumn("component", F.coalesce("component", "set_key"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.llm.tables import fresh_name, n_words, stored, uniform
+from tidings.llm.tables import fresh_name, n_words, settled, stored, uniform
 
 #: Weights of the sources in their order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -131,6 +131,7 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     row, copies = (fresh_name(documents, name) for name in ("mix_row", "mix_copies"))
     # Stored, every row keeps its number, by which the choice among narrow rows finds its text again.
     documents = stored(documents.withColumn(row, F.monotonically_increasing_id()), "documents-to-mix")
-    chosen = choose_copies(documents, seed, (row,)).where("copies > 0").select(row, F.col("copies").alias(copies))
+    chosen = settled(documents.sparkSession, lambda: choose_copies(documents, seed, (row,)).where("copies > 0").select(
+        row, F.col("copies").alias(copies)), "chosen-copies")
     repeated = F.explode(F.array_repeat(F.lit(1), F.col(copies)))
     return documents.join(chosen, row).withColumn(copies, repeated).drop(row, copies)

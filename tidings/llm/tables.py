@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.config import work_dir
+from tidings.sources.tables import file_system_of
 
 #: Words are runs of characters other than blank and tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,9 +32,30 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
+    if _passing:
+        _passing[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Paths of the tables stored in each call of ``settled`` that is under way.
+_passing: list[list[str]] = []
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """Store what ``make`` returns, and delete the tables that were stored to make it."""
+    _passing.append([])
+    try:
+        made = stored(make(), job)
+        kept = _passing[-1].pop()
+    finally:
+        for path in _passing.pop():
+            file_system, folder = file_system_of(spark, path)
+            file_system.delete(folder, True)
+    if _passing:
+        _passing[-1].append(kept)
+    return made
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
