@@ -12,31 +12,42 @@ def scores_by_hand(texts):
     one = Counter(w for words in split for w in words)
     two = Counter(p for words in split for p in zip(words, words[1:]))
     total = sum(one.values())
+    backed_off = 0
     for words in split:
-        score = 0.0
+        score, own = 0.0, Counter(zip(words, words[1:]))
         for i, w in enumerate(words):
-            seen = two[words[i - 1], w] if i else 0
+            pair = (words[i - 1], w)
+            seen = two[pair] - own[pair] if i else 0
+            backed_off += i > 0 and not seen
             score += math.log(seen / one[words[i - 1]] if seen else (0.4 if i else 1) * one[w] / total)
         yield len(words), score
+    assert backed_off > 100
 
 
 @pytest.mark.parametrize("frequent", [1 << 18, 100, 0])
 def test_scores_equal_the_definition(spark, frequent):
     texts = [prose(i, 10 + i, 300) for i in range(80)] + [t.lower() if t else t for t in ODD_TEXTS]
-    documents = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], "doc_id long, text string")
-    got = {r["doc_id"]: r for r in score_documents(documents, frequent).collect()}
-    assert len(got) == len(texts)
-    for i, (n, score) in enumerate(scores_by_hand([*texts, texts[0]])):
-        if i < len(texts):
-            assert got[i]["n_words"] == n
-            assert got[i]["log_score"] == pytest.approx(score, abs=1e-6), texts[i]
-            assert (got[i]["perplexity"] is None) == (n == 0)
-
-
-def test_a_pair_counted_once_has_its_own_score(spark):
-    documents = spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string")
-    for row in score_documents(documents).collect():
-        assert row["log_score"] == pytest.approx(math.log(2 / 4) + math.log(1 / 2))
+    rows = [*enumerate(texts), (0, texts[0]), (None, "w1 w2 w3"), (None, None)]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), frequent).collect()
+    by_hand = [(i, n, score) for (i, _), (n, score) in zip(rows, scores_by_hand([t for _, t in rows]), strict=True)]
+
+    def order(row):
+        return row[0] is None, row[0] or 0, row[1]
+
+    assert len(got) == len(rows)
+    for row, (i, n, score) in zip(sorted(got, key=order), sorted(by_hand, key=order), strict=True):
+        assert (row["doc_id"], row["n_words"]) == (i, n)
+        assert row["log_score"] == pytest.approx(score, abs=1e-6)
+        assert (row["perplexity"] is None) == (n == 0)
+
+
+def test_only_pairs_of_other_documents_count(spark):
+    documents = spark.createDataFrame([(1, "red fox red fox"), (2, "red fox"), (3, "red hen")], "doc_id long, text string")
+    got = {r["doc_id"]: r["log_score"] for r in score_documents(documents).collect()}
+    share = math.log(4 / 8)
+    assert got[1] == pytest.approx(share + math.log(1 / 4) + math.log(0.4 * 4 / 8) + math.log(1 / 4))
+    assert got[2] == pytest.approx(share + math.log(2 / 4))
+    assert got[3] == pytest.approx(share + math.log(0.4 * 1 / 8))
 
 
 def test_empty_table(spark):
