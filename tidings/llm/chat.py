@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 TURNS_PER_PART = 256
 
 
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, r"<\|(?=im_(?:start|end)\|>)", "<| ")
+
+
 def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART, system: str = "system") -> DataFrame:
     """One row per conversation part and participant: conv_id, part, speaker, n_turns, n_trained, text, trained.
 
@@ -18,21 +22,29 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
     in characters) of the speaker's own turns with their end marks, which a loss
     should cover.  Turns follow their number, then role and text, so repeated
     rows stay and are put in a fixed order.  A null role is the speaker
-    "unknown", a null text is empty, and a null number comes first.  A part
-    holds the turns of one range of numbers, which keeps long conversations in
-    pieces; participants who are silent in a part still get their view of it.
+    "unknown", a null text is empty, and a null number comes first.  Marks of turns
+    inside a message or a name are broken up by a blank, so no message can pass for
+    another speaker's turn.
+
+    A part holds the turns of one range of numbers, which keeps long conversations
+    in pieces.  Later parts open with the ``system`` turns of the first one, which
+    ``n_turns`` does not count again; participants who are silent in a part still
+    get their view of it.
     """
     rows = conversations.select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
-        F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"))
+        F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), _unmarked(F.coalesce("text", F.lit(""))).alias("text")).alias("t"))
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    rules = F.struct(F.col("part").alias("of"), F.filter("turns", lambda t: t["role"] == system).alias("turns"))
+    opening = parts.groupBy(F.col("conv_id").alias("opened")).agg(F.min(rules).alias("opening"))
     speakers = rows.where(F.col("t.role") != system).select(F.col("conv_id").alias("id"), F.col("t.role").alias("speaker")).distinct()
-    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("id")))
+    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("id"))).join(opening, F.col("conv_id").eqNullSafe(F.col("opened")))
+    shown = F.when(F.col("part") > F.col("opening.of"), F.concat("opening.turns", "turns")).otherwise(F.col("turns"))
 
     def piece(turn: Column) -> Column:
         mine = turn["role"] == F.col("speaker")
         head = F.when(mine, "<|im_start|>assistant\n").when(turn["role"] == system, "<|im_start|>system\n").otherwise(
-            F.concat(F.lit("<|im_start|>user name="), turn["role"], F.lit("\n")))
+            F.concat(F.lit("<|im_start|>user name="), F.translate(_unmarked(turn["role"]), "\r\n", "  "), F.lit("\n")))
         return F.struct(head.alias("head"), F.concat(turn["text"], F.lit("<|im_end|>")).alias("body"), mine.alias("mine"))
 
     def step(state: Column, x: Column) -> Column:
@@ -41,7 +53,7 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
         span = F.struct(start.alias("start"), end.alias("end"))
         return F.struct((end + 1).alias("at"), F.when(x["mine"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    views = views.withColumn("pieces", F.transform("turns", piece))
+    views = views.withColumn("pieces", F.transform(shown, piece))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
     return views.select(
         "conv_id", "part", "speaker", F.size("turns").alias("n_turns"),
