@@ -54,6 +54,15 @@ def test_reordered_and_changed_passages_are_found(spark):
     assert kept.count() == documents.count() - 3
 
 
+def test_short_items_are_found_as_whole_lines(spark):
+    texts = {1: "Some words.\nParis, France!\nMore words", 2: "I like Paris, France a lot", 3: "paris france", 4: "So:\n42\n\n 42", 5: "Room 42\n", 6: "Paris\nFrance", 7: "\n", 8: None}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Paris, France"), (2, "42"), (3, "42."), (4, "?"), (5, "")], "item_id long, text string")
+    found = [tuple(r) for r in find_leaks(documents, benchmark).collect()]
+    assert sorted(found) == [(1, 1, 2, 2, 1, 2), (3, 1, 2, 2, 1, 2), (4, 2, 1, 1, 1, 1), (4, 3, 1, 1, 1, 1)]
+    assert sorted(r["doc_id"] for r in drop_leaks(documents, benchmark).collect()) == [2, 5, 6, 7, 8]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, prose(1, 30))], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")

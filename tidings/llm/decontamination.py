@@ -3,7 +3,9 @@
 Greedy string tiling: word runs that a document and a benchmark item share are
 found by rolling Karp-Rabin hashes, joined up to the longest matches, and marked
 longest first without overlap.  An item counts as leaked when the marked tiles
-cover enough of its words, in whatever order they stand.
+cover enough of its words, in whatever order they stand.  An item shorter than
+the shortest tile counts where it fills a whole line: inside a sentence, a few
+common words say nothing about where they come from.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidings.llm.hashing import PUNCTUATION, U64, grams, texts_of
+from tidings.llm.hashing import PUNCTUATION, U64, Texts, grams, texts_of
 from tidings.llm.tables import fresh_name
 
 #: Words in the shortest tile.
@@ -42,6 +44,8 @@ class Items:
     seed_at: np.ndarray
     seen: np.ndarray
     min_tile: int
+    short: np.ndarray
+    short_item: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, texts: pa.Array, min_tile: int) -> Items:
@@ -62,7 +66,11 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         seen = np.zeros(1 << 22, bool)
         seen[seeds >> U64(42)] = True
-        return cls(ids, np.concatenate(words), np.append(0, np.cumsum(np.concatenate(sizes))), seeds[order], seed_at[order], seen, min_tile)
+        words, sizes = np.concatenate(words), np.concatenate(sizes)
+        offsets = np.append(0, np.cumsum(sizes))
+        short, item = short_runs(words, offsets[:-1], sizes, min_tile)
+        by_key = np.argsort(short, kind="stable")
+        return cls(ids, words, offsets, seeds[order], seed_at[order], seen, min_tile, short[by_key], item[by_key])
 
     def shared_seeds(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word in the documents, word in the items) wherever both start the same ``min_tile`` words."""
@@ -74,6 +82,28 @@ class Items:
         return np.repeat(at, n), self.seed_at[first + np.arange(n.sum())]
 
 
+def short_runs(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, min_tile: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of words with fewer than ``min_tile`` of them, and the number of the run."""
+    keys, runs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for size in range(1, min_tile):
+        some = np.flatnonzero(sizes == size)
+        inside = words[starts[some, None] + np.arange(size)].ravel()
+        keys.append(grams(inside, np.repeat(some, size), size)[0])
+        runs.append(some)
+    return np.concatenate(keys), np.concatenate(runs)
+
+
+def whole_lines(part: Texts, words: np.ndarray, starts: np.ndarray, text: np.ndarray, items: Items) -> set[tuple[int, int]]:
+    """(text, item) for the short items that fill a line."""
+    if not len(items.short) or not len(words):
+        return set()
+    line = np.cumsum(part.data == ord("\n"))[starts] + text
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    keys, run = short_runs(words, first, np.diff(np.append(first, len(words))), items.min_tile)
+    low, high = np.searchsorted(items.short, keys, "left"), np.searchsorted(items.short, keys, "right")
+    return {(int(text[first[run[i]]]), int(item)) for i in np.flatnonzero(high > low) for item in items.short_item[low[i] : high[i]]}
+
+
 def tiles(left: np.ndarray, right: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (left word, right word, length) from the pairs of words at which shared runs of ``min_tile`` start.
 
@@ -117,7 +147,11 @@ def leaks(column: pa.Array, items: Items, min_coverage: float) -> list[list[dict
     for row, part in texts_of(column):
         part = part.lower_ascii()
         starts, ends, text = part.spans(PUNCTUATION)
-        here, there = items.shared_seeds(*grams(part.hash_spans(starts, ends), text, items.min_tile))
+        words = part.hash_spans(starts, ends)
+        for i, short in sorted(whole_lines(part, words, starts, text, items)):
+            size = int(items.offsets[short + 1] - items.offsets[short])
+            out[row + i].append({"item_id": int(items.ids[short]), "n_words": size, "n_covered": size, "n_tiles": 1, "longest_tile": size})
+        here, there = items.shared_seeds(*grams(words, text, items.min_tile))
         item = np.searchsorted(items.offsets, there, side="right") - 1
         pair = text[here] * len(items.ids) + item
         order = np.argsort(pair, kind="stable")
@@ -145,7 +179,7 @@ def leak_columns(benchmark: DataFrame, text: Column | str, min_tile: int = MIN_T
     The items are dealt by hash to blocks of about ``BLOCK_BYTES``, so a larger
     benchmark makes more blocks and no larger broadcast.  Letter case (ASCII) and
     punctuation are ignored.  Null and empty texts leak nothing; items without
-    an id, or with fewer than ``min_tile`` words, cannot be found.
+    an id or without words cannot be found.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
