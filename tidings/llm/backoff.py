@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidings.llm.hashing import SPACE, U64, Texts, mix, texts_of
-from tidings.llm.tables import settled, stored
+from tidings.llm.tables import HASHED_JOINS, settled, stored
 
 #: What a word keeps of its share of all words when its pair is unknown.
 BACKOFF = 0.4
@@ -62,6 +62,15 @@ def _batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[i : i + ROWS_AT_ONCE]) for c in columns.values()], names=list(columns))
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands, and how often."""
+    # NumPy's unique() finds places by a stable sort, which takes several times as long.
+    order = np.argsort(keys)
+    ranked = keys[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(keys)])
+    return order[first], np.diff(np.append(first, len(keys)))
+
+
 def ngram_counts(documents: DataFrame) -> DataFrame:
     """(first, second, n) of every word and every pair of words over all texts.
 
@@ -75,7 +84,7 @@ def ngram_counts(documents: DataFrame) -> DataFrame:
         keys, n = np.append(keys, U64(ALL_WORDS)), np.append(n, len(words))
         yield from _batches(first=keys.view(np.int64), second=pa.nulls(len(keys), pa.int64()), n=n)
         first = np.flatnonzero(follows)
-        _, at, n = np.unique(_pair_keys(words[first], words[first + 1]), return_index=True, return_counts=True)
+        at, n = _distinct(_pair_keys(words[first], words[first + 1]))
         yield from _batches(first=words[first[at]].view(np.int64), second=words[first[at] + 1].view(np.int64), n=n)
 
     def count(batches):
@@ -137,7 +146,7 @@ def _distinct_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     first = np.flatnonzero(text[1:] == text[:-1])
     keys = np.concatenate([words, _pair_keys(words[first], words[first + 1])])
     of = np.concatenate([text, text[first]])
-    _, at, own = np.unique(mix(keys + of.astype(np.uint64) * U64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
+    at, own = _distinct(keys + mix(of.astype(np.uint64)))
     return keys[at].view(np.int64), of[at], own, np.bincount(text, minlength=len(texts))
 
 
@@ -178,16 +187,17 @@ def score_documents(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame
     n-grams are joined, not the scores.
     """
     spark = documents.sparkSession
-    model = settled(spark, lambda: backoff_model(documents), "backoff-model")
+    model = settled(spark, lambda: backoff_model(documents), "backoff-model", HASHED_JOINS)
     n_words = model.where(F.col("gram") == ALL_WORDS).agg(F.sum("n")).first()[0] or 1
-    top = model.where(F.col("gram") != ALL_WORDS).orderBy(F.col("n").desc(), "gram").limit(frequent).toPandas()
+    top = model.where(F.col("gram") != ALL_WORDS).orderBy(F.col("n").desc(), "gram").limit(frequent)
+    top = top.withColumn("gain", F.coalesce("gain", F.lit(math.nan))).toArrow()
     shared = spark.sparkContext.broadcast(Frequent(*(top[c].to_numpy() for c in ("gram", "n", "gain"))))
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
     # The n-grams are made again here: that is cheaper than to keep them.
     rare = explode_rare(rows, shared).join(model, "gram")
     added = F.when(F.col("gain").isNull(), F.ln("n")).when(F.col("n") > F.col("own"), F.ln(F.col("n") - F.col("own")) + F.col("gain"))
-    summed = rare.groupBy("row").agg(F.sum(F.col("own") * added).alias("log_score"))
+    summed = stored(rare.groupBy("row").agg(F.sum(F.col("own") * added).alias("log_score")), "rare-ngrams", HASHED_JOINS)
     scored = rows.select("row", "doc_id", _frequent_part(shared)("text").alias("s"))
     parts = scored.select("row", "doc_id", "s.n_words", "s.log_score", F.lit(1).alias("copies")).unionByName(
         summed.select("row", "log_score", F.lit(0).alias("copies")), allowMissingColumns=True)

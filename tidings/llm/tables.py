@@ -16,22 +16,28 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Spark's setting to delete the shuffle files of a query when it ends.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Joins by hash instead of by sorting, wherever the parts of one side turn out this small.
+HASHED_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, settings: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 
     The written table ends the lineage, so a lost executor costs a re-read and
     not a recomputation, and Spark knows its real size when it picks a join.
     What was shuffled to make the table is deleted as soon as it is written.
+    ``settings`` of the session hold while the table is made.
     """
     spark = df.sparkSession
-    path, before = work_dir(spark, job), spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, "true")
+    path, settings = work_dir(spark, job), {DROP_SHUFFLES: "true"} | (settings or {})
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(DROP_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     if _passing:
         _passing[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -41,11 +47,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 _passing: list[list[str]] = []
 
 
-def settled(spark: SparkSession, make: Callable[[], DataFrame], job: str) -> DataFrame:
+def settled(spark: SparkSession, make: Callable[[], DataFrame], job: str, settings: dict[str, str] | None = None) -> DataFrame:
     """Store what ``make`` returns, and delete the tables that were stored to make it."""
     _passing.append([])
     try:
-        made = stored(make(), job)
+        made = stored(make(), job, settings)
         kept = _passing[-1].pop()
     finally:
         for path in _passing.pop():
