@@ -35,6 +35,16 @@ def test_words_and_rows_are_even_too():
     assert abs(load - 1).max() < 0.01
 
 
+def test_light_groups_are_packed_in_a_fixed_number_of_blocks(spark, monkeypatch):
+    packed = []
+    monkeypatch.setattr("tidings.llm.sharding.BLOCKS_PER_SHARD", 64)
+    monkeypatch.setattr("tidings.llm.sharding.pack", lambda demand, n: packed.append(len(demand)) or pack(demand, n))
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    load = [r["count"] for r in assign_shards(texts, 4).groupBy("shard").count().collect()]
+    assert packed == [4 * 64]
+    assert len(load) == 4 and max(load) - min(load) < 100
+
+
 def test_slots_have_no_gaps(spark, documents, monkeypatch):
     monkeypatch.setattr("tidings.llm.sharding.NUMBERED_TOGETHER", 100)
     slots = defaultdict(list)

@@ -72,7 +72,9 @@ def assign_shards(documents: DataFrame, n_shards: int = N_SHARDS, column: str =
     def with_unit(df: DataFrame) -> DataFrame:
         light = F.pmod(F.col(key), F.lit(n_shards * BLOCKS_PER_SHARD))
         part = F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), F.col(pieces)))
-        return df.join(F.broadcast(heavy), key, "left").withColumn(unit, F.coalesce(part, light)).drop(pieces)
+        # A hash is never null, not even that of a light group, which has no pieces.
+        own = F.when(F.col(pieces).isNotNull(), part).otherwise(light)
+        return df.join(F.broadcast(heavy), key, "left").withColumn(unit, own).drop(pieces)
 
     units = with_unit(rows.withColumnRenamed("key", key)).groupBy(unit).agg(*sums).orderBy(unit).toPandas()
     shards = pack(units[["size", "words", "rows"]].to_numpy(float) / capacity, n_shards)
