@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.functions.text import fold_case, tokenize
 from tidings.operators.posts import parse_lines
 from tidings.sources.tables import FEED_LINES_SCHEMA, LABEL_LINES_SCHEMA, read_table, stream_table
+from tidings.streaming import labels as label_streams
 from tidings.streaming import live
 from tidings.streaming.sinks import read_published
 
@@ -25,6 +26,18 @@ def test_streams_read_every_table_layout(spark, sf001, tmp_path, parts):
     assert spark.table(name).count() == read_table(spark, sf001, "label_lines").count()
 
 
+@pytest.mark.parametrize("stream, table", [
+    (live.feed_stream, "feed_lines"),
+])
+def test_many_small_files_make_one_batch(spark, sf001, tmp_path, stream, table):
+    read_table(spark, sf001, table).limit(200).repartition(6).write.parquet(str(tmp_path / f"{table}.parquet"))
+    batches = []
+    query = (stream(spark, str(tmp_path)).writeStream.trigger(availableNow=True)
+             .foreachBatch(lambda rows, epoch_id: batches.append(rows.count())).start())
+    label_streams.run_to_end(query)
+    assert batches == [200]
+
+
 def test_an_object_followed_by_text_is_malformed(spark):
     # Made-up feed lines.
     post = '{"id": 1, "truncated": false, "text": "hi", "lang": "en"}'

@@ -64,6 +64,6 @@ def score_arriving_mail(spark: SparkSession, base_dir: str, since: str = "2026-0
     known = F.coalesce(F.col("modified_at") < F.lit(since).cast("timestamp"), F.lit(False))
     learn(spread(read_table(spark, base_dir, "mail_docs").filter(known)),
           read_table(spark, base_dir, "spam_dictionaries"), dict_id, f"{root}/model.parquet")
-    arriving = stream_table(spark, base_dir, "mail_docs", MAIL_SCHEMA, max_files_per_trigger=1).filter(~known)
+    arriving = stream_table(spark, base_dir, "mail_docs", MAIL_SCHEMA).filter(~known)
     run_to_end(start_scoring(arriving, f"{root}/model.parquet", f"{root}/scores", f"{root}/checkpoint"))
     return read_epochs(spark, f"{root}/scores", SCORE_SCHEMA)
