@@ -27,6 +27,8 @@ def test_streams_read_every_table_layout(spark, sf001, tmp_path, parts):
 
 
 @pytest.mark.parametrize("stream, table", [
+    (label_streams.label_table_stream, "label_lines"),
+    (lambda spark, folder: label_streams.label_folder_stream(spark, f"{folder}/*"), "label_lines"),
     (live.feed_stream, "feed_lines"),
 ])
 def test_many_small_files_make_one_batch(spark, sf001, tmp_path, stream, table):
