@@ -37,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         ids = docs.select(F.col(row).alias("number"), F.col("doc_id").alias("id"))
         return classes.join(ids, classes["doc_id"] == ids["number"]).groupBy("component_id").agg(first.alias(row)).select(row)
 
-    return docs.join(settled(spark, kept, "kept-documents"), row, "left_semi").drop(row)
+    # The list grows with the corpus, and its file is far smaller than the list in memory: never send it whole to every task.
+    return docs.join(settled(spark, kept, "kept-documents").hint("merge"), row, "left_semi").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

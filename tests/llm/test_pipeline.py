@@ -16,6 +16,13 @@ def test_near_copies_are_told_apart_without_usable_ids(spark):
     assert sorted(r["source"] for r in kept.collect()) == ["a", "b", "c", "d", "g"]
 
 
+def test_lists_of_documents_are_not_sent_to_every_task(spark):
+    documents = spark.createDataFrame([(i, prose(i, 60), "a") for i in range(8)], "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mix_to_weights):
+        plan = stage(spark, documents, "")._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_tables_on_the_way_are_deleted(spark):
     made = []
 

@@ -134,4 +134,5 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     chosen = settled(documents.sparkSession, lambda: choose_copies(documents, seed, (row,)).where("copies > 0").select(
         row, F.col("copies").alias(copies)), "chosen-copies")
     repeated = F.explode(F.array_repeat(F.lit(1), F.col(copies)))
-    return documents.join(chosen, row).withColumn(copies, repeated).drop(row, copies)
+    # The choice grows with the corpus, and its file is far smaller than the choice in memory: never send it whole to every task.
+    return documents.join(chosen.hint("merge"), row).withColumn(copies, repeated).drop(row, copies)
