@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from tidings.llm.backoff import score_documents
+from tidings.llm.backoff import ngram_counts, score_documents
 from tests.llm.samples import ODD_TEXTS, prose
 
 
@@ -50,5 +50,13 @@ def test_only_pairs_of_other_documents_count(spark):
     assert got[3] == pytest.approx(share + math.log(0.4 * 1 / 8))
 
 
+def test_portions_share_out_all_ngrams(spark):
+    documents = spark.createDataFrame([(prose(i, 10 + i, 300),) for i in range(20)], "text string")
+    whole = ngram_counts(documents).collect()
+    portions = [ngram_counts(documents, i, 3).collect() for i in range(3)]
+    assert Counter(row for rows in portions for row in rows) == Counter(whole)
+    assert max(map(len, portions)) < len(whole) / 2
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

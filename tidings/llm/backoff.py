@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ BACKOFF = 0.4
 FREQUENT = 1 << 18
 #: Under this key stands the number of all words.
 ALL_WORDS = 0
+#: All n-grams together take several times the disk of their texts, so they are counted, and later
+#: looked up, in so many portions, one after the other.
+PORTIONS = 2
 #: N-grams that are counted together before the shuffle, and rows that leave Python at once.
 COUNTED_TOGETHER = 1 << 21
 ROWS_AT_ONCE = 1 << 16
@@ -71,20 +75,29 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], np.diff(np.append(first, len(keys)))
 
 
-def ngram_counts(documents: DataFrame) -> DataFrame:
+def ngram_counts(documents: DataFrame, portion: int = 0, portions: int = 1) -> DataFrame:
     """(first, second, n) of every word and every pair of words over all texts.
 
     ``second`` is null for words, and the number of all words stands under ``ALL_WORDS``.
+    With several ``portions``, each holds the n-grams whose keys fall to it, and
+    the first one the number of all words.
     """
 
+    def fall_here(keys: np.ndarray) -> np.ndarray:
+        return keys % U64(portions) == portion
+
     def combined(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         words = np.concatenate([w for w, _ in found])
         follows = np.concatenate([np.append(t[1:] == t[:-1], False) for _, t in found])
-        keys, n = np.unique(words, return_counts=True)
-        keys, n = np.append(keys, U64(ALL_WORDS)), np.append(n, len(words))
+        keys, n = np.unique(words[fall_here(words)], return_counts=True)
+        if portion == 0:
+            keys, n = np.append(keys, U64(ALL_WORDS)), np.append(n, len(words))
         yield from _batches(first=keys.view(np.int64), second=pa.nulls(len(keys), pa.int64()), n=n)
         first = np.flatnonzero(follows)
-        at, n = _distinct(_pair_keys(words[first], words[first + 1]))
+        pairs = _pair_keys(words[first], words[first + 1])
+        here = fall_here(pairs)
+        first = first[here]
+        at, n = _distinct(pairs[here])
         yield from _batches(first=words[first[at]].view(np.int64), second=words[first[at] + 1].view(np.int64), n=n)
 
     def count(batches):
@@ -110,7 +123,8 @@ def backoff_model(documents: DataFrame) -> DataFrame:
     ``gain`` is null for words.  A pair that n texts other than the scored one
     have adds ln(n) + gain to the score of a text that backs off everywhere.
     """
-    counts = stored(ngram_counts(documents).where("n > 1 or first = 0"), "ngram-counts")
+    counts = reduce(DataFrame.unionByName, [
+        stored(ngram_counts(documents, i, PORTIONS).where("n > 1 or first = 0"), "ngram-counts") for i in range(PORTIONS)])
     words = counts.where("second is null").select(F.col("first").alias("gram"), "n")
     n_words = (words.where(F.col("gram") == ALL_WORDS).agg(F.sum("n")).first()[0] or 1)
     before, after = (words.select(F.col("gram").alias(c), F.ln("n").alias(f"ln_{c}")) for c in ("first", "second"))
@@ -194,10 +208,14 @@ def score_documents(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame
     shared = spark.sparkContext.broadcast(Frequent(*(top[c].to_numpy() for c in ("gram", "n", "gain"))))
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
-    # The n-grams are made again here: that is cheaper than to keep them.
-    rare = explode_rare(rows, shared).join(model, "gram")
     added = F.when(F.col("gain").isNull(), F.ln("n")).when(F.col("n") > F.col("own"), F.ln(F.col("n") - F.col("own")) + F.col("gain"))
-    summed = stored(rare.groupBy("row").agg(F.sum(F.col("own") * added).alias("log_score")), "rare-ngrams", HASHED_JOINS)
+
+    def rare_part(portion: int) -> DataFrame:
+        # The n-grams are made again here: that is cheaper than to keep them.
+        rare = explode_rare(rows.where(F.pmod("row", F.lit(PORTIONS)) == portion), shared).join(model, "gram")
+        return stored(rare.groupBy("row").agg(F.sum(F.col("own") * added).alias("log_score")), "rare-ngrams", HASHED_JOINS)
+
+    summed = reduce(DataFrame.unionByName, map(rare_part, range(PORTIONS)))
     scored = rows.select("row", "doc_id", _frequent_part(shared)("text").alias("s"))
     parts = scored.select("row", "doc_id", "s.n_words", "s.log_score", F.lit(1).alias("copies")).unionByName(
         summed.select("row", "log_score", F.lit(0).alias("copies")), allowMissingColumns=True)
